@@ -71,3 +71,10 @@ def strict_ymd_date(text: Column | str) -> Column:
 def ascii_only(c: Column | str) -> Column:
     """Delete every non-ASCII character."""
     return F.regexp_replace(_col(c), r"[^\x00-\x7F]", "")
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of a DOUBLE column summed as DECIMAL, so it is exact for decimal-valued
+    data (such as one-decimal scores) and independent of summation order.
+    Ranks and thresholds on means then do not depend on partitioning."""
+    return F.avg(_col(c).cast("decimal(30,12)")).cast("double")

@@ -138,9 +138,10 @@ lookup_lines AS (
 LOOKUP_TABLES_LOAD_SQL = f"WITH {LOOKUPS_CTE} SELECT lookup, code, value FROM lookups"
 
 
-def _report_sql(bounds: str, use_descriptions: bool = True) -> str:
+def report_sql(bounds: str, use_descriptions: bool = True, counts_ctes: str = FEED_CLASSIFIED_CTE) -> str:
+    """The report over a CTE named ``feed_counts`` defined by ``counts_ctes``."""
     described = "dsc.code IS NOT NULL AND " if use_descriptions else ""
-    return f"""WITH {FEED_CLASSIFIED_CTE}, {LOOKUPS_CTE},
+    return f"""WITH {counts_ctes}, {LOOKUPS_CTE},
 sc AS (SELECT code, TRY_CAST(value AS DOUBLE) AS score FROM lookups WHERE lookup = 'score'),
 lb AS (SELECT code AS root, value AS qclass FROM lookups WHERE lookup = 'label'),
 dsc AS (SELECT code FROM lookups WHERE lookup = 'description')
@@ -155,8 +156,8 @@ LEFT JOIN dsc ON dsc.code = c.cameo
 WHERE {bounds}"""
 
 
-DYAD_REPORT_SQL = _report_sql("c.month BETWEEN DATE '1995-01-01' AND DATE '1996-01-01'")
-DYAD_REPORT_NO_DESCRIPTIONS_SQL = _report_sql(
+DYAD_REPORT_SQL = report_sql("c.month BETWEEN DATE '1995-01-01' AND DATE '1996-01-01'")
+DYAD_REPORT_NO_DESCRIPTIONS_SQL = report_sql(
     "c.month BETWEEN DATE '1995-01-01' AND DATE '1996-01-01'", use_descriptions=False
 )
-DYAD_REPORT_UNBOUNDED_SQL = _report_sql("TRUE")
+DYAD_REPORT_UNBOUNDED_SQL = report_sql("TRUE")
