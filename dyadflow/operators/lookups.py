@@ -67,3 +67,19 @@ def labels(lookups: DataFrame) -> DataFrame:
 def described_codes(lookups: DataFrame) -> DataFrame:
     """``code`` of every code that has a description."""
     return lookups.where(F.col("lookup") == DESCRIPTION).select("code")
+
+
+def with_code_score(df: DataFrame, lookups: DataFrame, code_col: str = "cameo_code", out_col: str = "score") -> DataFrame:
+    """Add the code's own score, else its root's score, else NULL."""
+    from dyadflow.functions.columns import event_root
+    from dyadflow.operators.dimensions import broadcast_if_small
+
+    table = broadcast_if_small(scores(lookups))
+    exact = table.select(F.col("code").alias("_exact_code"), F.col("score").alias("_exact_score"))
+    root = table.select(F.col("code").alias("_root_code"), F.col("score").alias("_root_score"))
+    return (
+        df.join(exact, F.col(code_col) == F.col("_exact_code"), "left")
+        .join(root, event_root(code_col) == F.col("_root_code"), "left")
+        .withColumn(out_col, F.coalesce("_exact_score", "_root_score"))
+        .drop("_exact_code", "_exact_score", "_root_code", "_root_score")
+    )
