@@ -17,6 +17,8 @@ from dyadflow.session import ensure_checkpoint_dir
 CHECKPOINT_EVERY = 4
 DAMPING = 0.85
 TIE_EPSILON = 1e-12
+# Largest node table broadcast to every task in iterative jobs.
+BROADCAST_NODES = 1_000_000
 
 
 def _cut(spark: SparkSession, df: DataFrame, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
@@ -54,13 +56,17 @@ def pagerank_converged(
 ) -> DataFrame:
     """PageRank over all ``nodes`` (column ``node``), iterated until no rank moves more than ``tol``."""
     links = out_links(edges).persist()
-    ranks = nodes.select("node").distinct().withColumn("rank", F.lit(1.0))
     ensure_checkpoint_dir(spark)
-    ranks = ranks.checkpoint(eager=True)
+    ranks = nodes.select("node").distinct().withColumn("rank", F.lit(1.0)).checkpoint(eager=True)
+    # The rank table has one row per node; when that is small (checked once,
+    # it never grows) it is broadcast so a round needs a single shuffle.
+    small = ranks.limit(BROADCAST_NODES + 1).count() <= BROADCAST_NODES
     for i in range(1, max_rounds + 1):
-        contribs = links.join(ranks, links["src"] == ranks["node"]).groupBy("dst").agg(
+        side = F.broadcast(ranks) if small else ranks
+        contribs = links.join(side, links["src"] == side["node"]).groupBy("dst").agg(
             F.sum(F.col("rank") / F.col("outdeg")).alias("c")
         )
+        contribs = F.broadcast(contribs) if small else contribs
         new = ranks.select("node", F.col("rank").alias("old")).join(
             contribs, F.col("node") == F.col("dst"), "left"
         ).select("node", "old", (F.lit(1 - DAMPING) + DAMPING * F.coalesce("c", F.lit(0.0))).alias("rank"))

@@ -161,3 +161,48 @@ DYAD_REPORT_NO_DESCRIPTIONS_SQL = report_sql(
     "c.month BETWEEN DATE '1995-01-01' AND DATE '1996-01-01'", use_descriptions=False
 )
 DYAD_REPORT_UNBOUNDED_SQL = report_sql("TRUE")
+
+
+def preaggregate_files(spark: SparkSession, input_path: str, output_dir: str, pattern: str = "*.tab") -> dict[str, str]:
+    """Count every feed file under ``input_path`` into tables under ``output_dir``.
+
+    Writes ``counts`` (partitioned by month), ``rejects`` (lines set aside
+    with their reason) and ``header_tally``; returns their paths.
+    """
+    from dyadflow.sources.feed_files import read_feed_files
+
+    classified = feed.classify_lines(read_feed_files(spark, input_path, pattern))
+    out = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("counts", "rejects", "header_tally")}
+    feed.monthly_counts(classified).write.mode("overwrite").partitionBy("month").parquet(out["counts"])
+    feed.rejected_lines(classified).write.mode("overwrite").parquet(out["rejects"])
+    feed.header_tally(classified).write.mode("overwrite").parquet(out["header_tally"])
+    return out
+
+
+def read_lookup_files(spark: SparkSession, path: str) -> DataFrame:
+    """A lookup file as numbered lines (``line_no``, ``line``)."""
+    from pyspark.sql import functions as F
+
+    from dyadflow.sources.feed_files import split_file_lines
+
+    whole = spark.read.option("wholetext", True).text(path).select(F.lit(path).alias("file_name"), "value")
+    return split_file_lines(whole).select("line_no", "line")
+
+
+def report_from_files(
+    spark: SparkSession,
+    counts_path: str,
+    score_path: str,
+    label_path: str,
+    description_path: str | None = None,
+    start: str | None = REPORT_START,
+    end: str | None = REPORT_END,
+) -> report.ReportResult:
+    """The scored dyad report over stored counts and lookup files (descriptions optional)."""
+    lk = lookups.load_lookups(
+        read_lookup_files(spark, score_path),
+        read_lookup_files(spark, label_path),
+        read_lookup_files(spark, description_path) if description_path else None,
+    )
+    counts = spark.read.parquet(counts_path)
+    return report.build_report(counts, lk, start, end, use_descriptions=description_path is not None)

@@ -81,7 +81,9 @@ def root_index_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roots indexed by frequency (ties alphabetical) and one-hot encoded with the last index dropped."""
     ev = current(spark, base_dir, ["event_id", "cameo_code"]).select("event_id", event_root("cameo_code").alias("root"))
     indexer = StringIndexer(inputCol="root", outputCol="idx", stringOrderType="frequencyDesc").fit(ev)
-    indexed = indexer.transform(ev)
+    # Drop the label metadata: category names may be empty strings, which
+    # the encoder's attribute names do not allow; the size comes from the data.
+    indexed = indexer.transform(ev).withColumn("idx", F.col("idx").alias("idx", metadata={}))
     encoded = OneHotEncoder(inputCol="idx", outputCol="vec", dropLast=True).fit(indexed).transform(indexed)
     return encoded.select("event_id", "root", F.col("idx").cast("int").alias("root_index"), vector_to_array("vec").alias("one_hot"))
 

@@ -52,7 +52,7 @@ def run_daily_root_counts(spark: SparkSession, events: DataFrame, out: str) -> D
         F.count(F.lit(1)).alias("event_count")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "root", "event_count")
     run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
-    return latest_per_key(spark, _log(out), ["window_start", "root"])
+    return latest_per_key(spark, _log(out), ["window_start", "root"]).select("window_start", "window_end", "root", "event_count")
 
 
 def run_sliding_conflict(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
@@ -62,7 +62,9 @@ def run_sliding_conflict(spark: SparkSession, events: DataFrame, out: str) -> Da
         F.count(F.lit(1)).alias("conflict_count")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "source", "conflict_count")
     run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
-    return latest_per_key(spark, _log(out), ["window_start", "source"])
+    return latest_per_key(spark, _log(out), ["window_start", "source"]).select(
+        "window_start", "window_end", "source", "conflict_count"
+    )
 
 
 def run_dyad_first_last(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
