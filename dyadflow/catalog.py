@@ -4,7 +4,7 @@ look queries up by name.  Each value takes (spark, tables_folder).
 
 from __future__ import annotations
 
-from dyadflow.plans import archive, evaluation, feed, graph, linkage, logs, publish, quality, sampling, streams
+from dyadflow.plans import text, archive, evaluation, feed, graph, linkage, logs, publish, quality, sampling, streams
 
 QUERIES = {
     "feed_monthly_counts": feed.feed_monthly_counts,
@@ -95,4 +95,11 @@ QUERIES = {
     "counts_incremental_merge": publish.counts_incremental_merge,
     "counts_month_overwrite": publish.counts_month_overwrite,
     "archive_latest_versions": publish.archive_latest_versions,
+    "story_term_counts": text.story_term_counts,
+    "story_tfidf": text.story_tfidf,
+    "story_bigrams": text.story_bigrams,
+    "story_hashed_terms": text.story_hashed_terms,
+    "story_word_vectors": text.story_word_vectors,
+    "story_term_synonyms": text.story_term_synonyms,
+    "story_topics": text.story_topics,
 }
