@@ -4,7 +4,7 @@ look queries up by name.  Each value takes (spark, tables_folder).
 
 from __future__ import annotations
 
-from dyadflow.plans import text, archive, evaluation, feed, graph, linkage, logs, publish, quality, sampling, streams
+from dyadflow.plans import profiles, text, archive, evaluation, feed, graph, linkage, logs, publish, quality, sampling, streams
 
 QUERIES = {
     "feed_monthly_counts": feed.feed_monthly_counts,
@@ -102,4 +102,12 @@ QUERIES = {
     "story_word_vectors": text.story_word_vectors,
     "story_term_synonyms": text.story_term_synonyms,
     "story_topics": text.story_topics,
+    "country_profile_correlation": profiles.country_profile_correlation,
+    "profile_matrix_product": profiles.profile_matrix_product,
+    "country_profile_similarity": profiles.country_profile_similarity,
+    "profile_gram_covariance": profiles.profile_gram_covariance,
+    "profile_svd": profiles.profile_svd,
+    "country_profile_scaled": profiles.country_profile_scaled,
+    "country_profile_pca": profiles.country_profile_pca,
+    "country_kmeans": profiles.country_kmeans,
 }

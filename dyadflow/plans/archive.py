@@ -308,13 +308,13 @@ def country_root_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     rooted = ev.select(default_country("source_country").alias("source"), event_root("cameo_code").alias("root")).where(
         F.col("root").isin(KNOWN_ROOTS)
     )
-    counts = rooted.groupBy("source").pivot("root", KNOWN_ROOTS).agg(F.count(F.lit(1)))
-    events = sum((F.coalesce(F.col(r), F.lit(0)) for r in KNOWN_ROOTS), F.lit(0))
-    return counts.select(
-        "source",
-        events.cast("long").alias("events"),
-        F.array(*[(F.coalesce(F.col(r), F.lit(0)) / events).cast("double") for r in KNOWN_ROOTS]).alias("profile"),
+    per_root = rooted.groupBy("source", "root").agg(F.count(F.lit(1)).alias("n"))
+    per_source = per_root.groupBy("source").agg(
+        F.map_from_entries(F.collect_list(F.struct("root", "n"))).alias("m"), F.sum("n").alias("events")
     )
+    roots = F.array(*[F.lit(r) for r in KNOWN_ROOTS])
+    profile = F.transform(roots, lambda r: F.coalesce(F.col("m")[r], F.lit(0)) / F.col("events"))
+    return per_source.select("source", F.col("events").cast("long").alias("events"), profile.cast("array<double>").alias("profile"))
 
 
 # DuckDB statements of the same answers, over views named like the tables.
