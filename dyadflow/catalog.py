@@ -4,7 +4,7 @@ look queries up by name.  Each value takes (spark, tables_folder).
 
 from __future__ import annotations
 
-from dyadflow.plans import profiles, text, archive, evaluation, feed, graph, linkage, logs, publish, quality, sampling, streams
+from dyadflow.plans import models, profiles, text, archive, evaluation, feed, graph, linkage, logs, publish, quality, sampling, streams
 
 QUERIES = {
     "feed_monthly_counts": feed.feed_monthly_counts,
@@ -110,4 +110,21 @@ QUERIES = {
     "country_profile_scaled": profiles.country_profile_scaled,
     "country_profile_pca": profiles.country_profile_pca,
     "country_kmeans": profiles.country_kmeans,
+    "root_text_classifier": models.root_text_classifier,
+    "conflict_text_logistic": models.conflict_text_logistic,
+    "conflict_tree_model": models.conflict_tree_model,
+    "intensity_regression": models.intensity_regression,
+    "intensity_isotonic": models.intensity_isotonic,
+    "model_tuning": models.model_tuning,
+    "event_count_glm": models.event_count_glm,
+    "dyad_conflict_survival": models.dyad_conflict_survival,
+    "country_power_clusters": models.country_power_clusters,
+    "event_location_mixture": models.event_location_mixture,
+    "country_code_recommend": models.country_code_recommend,
+    "sector_itemsets": models.sector_itemsets,
+    "sector_rules": models.sector_rules,
+    "dyad_root_sequences": models.dyad_root_sequences,
+    "stream_intensity_regression": streams.stream_intensity_regression,
+    "stream_location_kmeans": streams.stream_location_kmeans,
+    "dyad_report_rejects": feed.dyad_report_rejects,
 }

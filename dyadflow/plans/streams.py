@@ -104,6 +104,16 @@ def publisher_welch_test(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_welch(spark, _events(spark, base_dir), a, b, work_path(spark, "welch"))
 
 
+def stream_intensity_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-code linear model of intensity, warm-started and updated on every arriving batch."""
+    return jobs.run_code_regression(spark, _events(spark, base_dir), work_path(spark, "code-regression"))
+
+
+def stream_location_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming k-means of event locations with decay; the current centres."""
+    return jobs.run_location_kmeans(spark, parquet_stream(spark, table_path(base_dir, "coded_events"), 1), work_path(spark, "location-kmeans"))
+
+
 # DuckDB statements of the final results, over views named like the tables.
 
 CLEAN_SOURCE = "replace(CASE WHEN source_country IS NULL OR source_country = '' THEN 'Unknown' ELSE source_country END, ',', ' ')"
@@ -196,3 +206,6 @@ SELECT split_part(m.target, '?', 1) AS path, count(*) AS requests,
        count(*) FILTER (WHERE CAST(m.status AS INT) <> 200) / count(*) > 0.05 AS flagged,
        count(DISTINCT m.user) FILTER (WHERE m.user <> '-') AS active_users
 FROM pl WHERE ok GROUP BY 1"""
+
+STREAM_INTENSITY_REGRESSION_SQL = """
+SELECT cameo_code, count(*) AS n, avg(intensity) AS coefficient FROM coded_events WHERE intensity IS NOT NULL GROUP BY 1"""
