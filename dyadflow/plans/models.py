@@ -31,6 +31,14 @@ HOLDOUT_MOD = 5
 CONFLICT_ROOTS = [str(r) for r in range(14, 21)]
 
 
+EMPTY_CATEGORY = "(empty)"
+
+
+def _category(c: str) -> F.Column:
+    """A category value safe for indexed feature metadata: '' becomes '(empty)'."""
+    return F.when(F.col(c) == "", F.lit(EMPTY_CATEGORY)).otherwise(F.col(c)).alias(c)
+
+
 def _is_test() -> F.Column:
     return F.pmod(F.col("event_id"), F.lit(HOLDOUT_MOD)) == 0
 
@@ -78,7 +86,7 @@ def _conflict_features(spark: SparkSession, base_dir: str) -> DataFrame:
         event_root("cameo_code").alias("root"),
         "region",
         _sectors().alias("sectors"),
-    )
+    ).withColumn("root", _category("root")).withColumn("region", _category("region"))
 
 
 def conflict_tree_model(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -99,7 +107,7 @@ def conflict_tree_model(spark: SparkSession, base_dir: str) -> DataFrame:
 def intensity_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     """Linear regression of intensity on code and sector indicators (L2 penalty 0.001)."""
     ev = current(spark, base_dir, ["event_id", "cameo_code", "intensity", "source_sectors", "target_sectors"])
-    ev = ev.where(F.col("intensity").isNotNull()).withColumn("sectors", _sectors())
+    ev = ev.where(F.col("intensity").isNotNull()).withColumn("sectors", _sectors()).withColumn("cameo_code", _category("cameo_code"))
     stages = [
         StringIndexer(inputCol="cameo_code", outputCol="code_i", handleInvalid="keep"),
         OneHotEncoder(inputCol="code_i", outputCol="code_v", handleInvalid="keep", dropLast=False),
@@ -158,7 +166,7 @@ def event_count_glm(spark: SparkSession, base_dir: str) -> DataFrame:
         month_start("event_date").alias("month"), "source_country", "target_country", "source_region", "target_region",
         event_root("cameo_code").alias("root"),
     ).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    counts = counts.withColumn("region_pair", F.concat_ws(" -> ", "source_region", "target_region"))
+    counts = counts.withColumn("region_pair", F.concat_ws(" -> ", "source_region", "target_region")).withColumn("root", _category("root"))
     indexers = StringIndexer(inputCols=["region_pair", "root"], outputCols=["pair_i", "root_i"])
     encoder = OneHotEncoder(inputCols=["pair_i", "root_i"], outputCols=["pair_v", "root_v"])
     assembler = VectorAssembler(inputCols=["pair_v", "root_v"], outputCol="features")
