@@ -89,28 +89,35 @@ def run_dyad_first_last(spark: SparkSession, events: DataFrame, out: str) -> Dat
 def run_actor_sessions(spark: SparkSession, events: DataFrame, out: str, gap_days: int = 3) -> DataFrame:
     """Sessions of each source actor's events with gaps under ``gap_days``.
 
-    A session counts distinct event ids; a redelivery has the same event
-    time, so it can neither stretch nor split a session.  Spark merges
-    session windows that touch, so the window gap is one microsecond short
-    of ``gap_days`` (events exactly ``gap_days`` apart then split) and the
-    microsecond is added back to the reported end.
+    The stream appends (actor, event, event time) rows exactly once to a
+    file sink, holding no state.  Sessions are then found over distinct
+    event days per actor (a run breaks where the next day is ``gap_days`` or
+    more later), so even an actor with a third of all events only sorts its
+    distinct days; events per session are a distributed distinct count.
+    A redelivery has the same event time, so it never changes a session.
     """
     rows = events.where(F.col("source_actor_id").isNotNull()).select(
         "source_actor_id", "event_id", utc_midnight("event_date").alias("t")
     )
-    gap = f"{gap_days * 86_400_000_000 - 1} microseconds"
-    agg = rows.groupBy("source_actor_id", F.session_window("t", gap).alias("s")).agg(
-        F.size(F.collect_set("event_id")).cast("long").alias("events")
-    ).select(
+    writer = rows.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rows")
+    run_available(writer, _ckpt(out))
+    seen = spark.read.parquet(f"{out}/rows")
+    days = seen.select("source_actor_id", "t").distinct()
+    w = Window.partitionBy("source_actor_id").orderBy("t")
+    gap_us = gap_days * MICROS_PER_DAY
+    brk = F.coalesce((F.unix_micros("t") - F.unix_micros(F.lag("t").over(w))) >= gap_us, F.lit(True)).cast("int")
+    sessions = days.withColumn("brk", brk).withColumn("sid", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    bounds = sessions.groupBy("source_actor_id", "sid").agg(F.min("t").alias("session_start"), F.max("t").alias("last"))
+    day_to_session = sessions.select("source_actor_id", "t", "sid")
+    counts = seen.join(day_to_session, ["source_actor_id", "t"]).groupBy("source_actor_id", "sid").agg(
+        F.count_distinct("event_id").alias("events")
+    )
+    return bounds.join(counts, ["source_actor_id", "sid"]).select(
         "source_actor_id",
-        F.col("s.start").alias("session_start"),
-        (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
+        "session_start",
+        (F.col("last") + F.expr(f"INTERVAL {gap_days} DAYS")).alias("session_end"),
         "events",
     )
-    run_available(agg.writeStream.outputMode("complete").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
-    log = read_batches(spark, _log(out))
-    last = log.agg(F.max("batch_id")).scalar()
-    return log.where(F.col("batch_id") == last).drop("batch_id")
 
 
 def run_late_arrivals(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
@@ -176,17 +183,23 @@ def run_score_rank(spark: SparkSession, events: DataFrame, scores: DataFrame, ou
 
 
 def run_query_metrics(spark: SparkSession, log_lines: DataFrame, out: str) -> DataFrame:
-    """Per path: requests, non-200 errors, error rate with a 5% flag, active named users."""
+    """Per path: requests, non-200 errors, error rate with a 5% flag, active named users.
+
+    State is kept per (path, user), so distinct users are exact and no
+    single path's user list is gathered into one row.
+    """
     parsed = log_lines.select(*parsed_log_fields("line")).where(F.col("parsed"))
-    agg = parsed.groupBy("path").agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.count_if(F.col("status") != 200).cast("long").alias("errors"),
-        F.collect_set(F.when(F.col("user") != "-", F.col("user"))).alias("users"),
+    agg = parsed.groupBy("path", "user").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") != 200).cast("long").alias("errors")
     )
     run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
-    cur = latest_per_key(spark, _log(out), ["path"])
+    cur = latest_per_key(spark, _log(out), ["path", "user"]).groupBy("path").agg(
+        F.sum("requests").cast("long").alias("requests"),
+        F.sum("errors").cast("long").alias("errors"),
+        F.count_if(F.col("user") != "-").cast("long").alias("active_users"),
+    )
     rate = F.col("errors") / F.col("requests")
-    return cur.select("path", "requests", "errors", rate.alias("error_rate"), (rate > 0.05).alias("flagged"), F.size("users").cast("long").alias("active_users"))
+    return cur.select("path", "requests", "errors", rate.alias("error_rate"), (rate > 0.05).alias("flagged"), "active_users")
 
 
 def run_event_story_join(spark: SparkSession, events: DataFrame, stories: DataFrame, out: str, bound_days: int = 30) -> DataFrame:
