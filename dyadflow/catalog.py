@@ -127,4 +127,5 @@ QUERIES = {
     "stream_intensity_regression": streams.stream_intensity_regression,
     "stream_location_kmeans": streams.stream_location_kmeans,
     "dyad_report_rejects": feed.dyad_report_rejects,
+    "archive_orc_roundtrip": publish.archive_orc_roundtrip,
 }

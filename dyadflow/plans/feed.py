@@ -163,17 +163,30 @@ DYAD_REPORT_NO_DESCRIPTIONS_SQL = report_sql(
 DYAD_REPORT_UNBOUNDED_SQL = report_sql("TRUE")
 
 
-def preaggregate_files(spark: SparkSession, input_path: str, output_dir: str, pattern: str = "*.tab") -> dict[str, str]:
+def preaggregate_files(spark: SparkSession, input_path: str, output_dir: str, pattern: str = "*.tab") -> dict[str, object]:
     """Count every feed file under ``input_path`` into tables under ``output_dir``.
 
     Writes ``counts`` (partitioned by month), ``rejects`` (lines set aside
-    with their reason) and ``header_tally``; returns their paths.
+    with their reason) and ``header_tally``; returns their paths and the
+    line tallies observed while the counts were written (no extra pass).
     """
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
     from dyadflow.sources.feed_files import read_feed_files
 
     classified = feed.classify_lines(read_feed_files(spark, input_path, pattern))
-    out = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("counts", "rejects", "header_tally")}
-    feed.monthly_counts(classified).write.mode("overwrite").partitionBy("month").parquet(out["counts"])
+    out: dict[str, object] = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("counts", "rejects", "header_tally")}
+    seen = Observation("feed_lines")
+    observed = classified.observe(
+        seen,
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == feed.HEADER).alias("headers"),
+        F.count_if(F.col("kind") == feed.DATA).alias("counted"),
+        F.count_if(F.col("kind").isin(feed.SHORT, feed.BAD_DATE)).alias("rejected"),
+    )
+    feed.monthly_counts(observed).write.mode("overwrite").partitionBy("month").parquet(out["counts"])
+    out["tallies"] = seen.get
     feed.rejected_lines(classified).write.mode("overwrite").parquet(out["rejects"])
     feed.header_tally(classified).write.mode("overwrite").parquet(out["header_tally"])
     return out

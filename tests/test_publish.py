@@ -24,6 +24,7 @@ CASES = [
     (plans.counts_incremental_merge, plans.COUNTS_INCREMENTAL_MERGE_SQL),
     (plans.counts_month_overwrite, plans.COUNTS_MONTH_OVERWRITE_SQL),
     (plans.archive_latest_versions, plans.ARCHIVE_LATEST_VERSIONS_SQL),
+    (plans.archive_orc_roundtrip, plans.ARCHIVE_ORC_ROUNDTRIP_SQL),
 ]
 
 
@@ -83,5 +84,8 @@ def test_preaggregate_from_files_equals_table(spark, small_dir):
     out = feed_plans.preaggregate_files(spark, os.path.join(scratch, "landing"), os.path.join(scratch, "out"), "*.txt")
     got = spark.read.parquet(out["counts"]).select("month", "source", "target", "cameo", "event_count")
     assert_same(got, duck(small_dir), feed_plans.FEED_MONTHLY_COUNTS_SQL)
+    observed = out["tallies"]
+    assert observed["lines"] == lines.count() == observed["headers"] + observed["counted"] + observed["rejected"]
     tally = spark.read.parquet(out["header_tally"]).first()[0]
+    assert observed["headers"] == tally
     assert tally == duck(small_dir).execute(feed_plans.FEED_HEADER_TALLY_SQL).fetchone()[0]
