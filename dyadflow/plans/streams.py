@@ -125,13 +125,14 @@ STREAM_RUNNING_DYAD_TOTALS_SQL = f"""
 SELECT {CLEAN_SOURCE} AS source, {CLEAN_TARGET} AS target, count(*) AS total FROM coded_events GROUP BY ALL"""
 
 STREAM_DAILY_ROOT_COUNTS_SQL = f"""
-SELECT CAST({UTC_DAY} AS TIMESTAMP) AS window_start, substr(cameo_code, 1, 2) AS root,
-       CAST({UTC_DAY} AS TIMESTAMP) + INTERVAL 1 DAY AS window_end, count(*) AS event_count
+SELECT CAST({UTC_DAY} AS TIMESTAMP) AS window_start, CAST({UTC_DAY} AS TIMESTAMP) + INTERVAL 1 DAY AS window_end,
+       substr(cameo_code, 1, 2) AS root, count(*) AS event_count
 FROM coded_events GROUP BY ALL"""
 
 STREAM_SLIDING_CONFLICT_SQL = f"""
-SELECT CAST({UTC_DAY} AS TIMESTAMP) - k * INTERVAL 1 DAY AS window_start, {DEFAULT_SOURCE} AS source,
-       CAST({UTC_DAY} AS TIMESTAMP) - k * INTERVAL 1 DAY + INTERVAL 7 DAY AS window_end, count(*) AS conflict_count
+SELECT CAST({UTC_DAY} AS TIMESTAMP) - k * INTERVAL 1 DAY AS window_start,
+       CAST({UTC_DAY} AS TIMESTAMP) - k * INTERVAL 1 DAY + INTERVAL 7 DAY AS window_end,
+       {DEFAULT_SOURCE} AS source, count(*) AS conflict_count
 FROM coded_events, range(7) r(k) WHERE intensity < 0 GROUP BY ALL"""
 
 STREAM_DYAD_FIRST_LAST_SQL = f"""
