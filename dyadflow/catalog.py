@@ -128,4 +128,6 @@ QUERIES = {
     "stream_location_kmeans": streams.stream_location_kmeans,
     "dyad_report_rejects": feed.dyad_report_rejects,
     "archive_orc_roundtrip": publish.archive_orc_roundtrip,
+    "feed_archive_reconciliation": archive.feed_archive_reconciliation,
+    "conflict_model_comparison": models.conflict_model_comparison,
 }

@@ -14,7 +14,7 @@ from dyadflow.functions.columns import KNOWN_ROOTS, clean_country, default_count
 from dyadflow.operators import report
 from dyadflow.operators.events import latest_versions, monthly_counts_from_events
 from dyadflow.operators.places import with_region
-from dyadflow.plans.feed import REPORT_END, REPORT_START, load_lookup_tables, report_sql
+from dyadflow.plans.feed import FEED_CLASSIFIED_CTE, REPORT_END, REPORT_START, load_lookup_tables, report_sql
 from dyadflow.sources.tables import read_table
 
 PIVOT_YEARS = list(range(1995, 2005))
@@ -317,6 +317,35 @@ def country_root_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return per_source.select("source", F.col("events").cast("long").alias("events"), profile.cast("array<double>").alias("profile"))
 
 
+def feed_archive_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly groups compared between the raw feed and the typed archive.
+
+    One row per (month, source, target, code) seen in either: its count in
+    each (0 when absent) and whether it is in both, the feed only or the
+    archive only.  Both sides are aggregated first, so the full outer join
+    moves only group rows.
+    """
+    from dyadflow.plans.feed import feed_monthly_counts
+
+    f = feed_monthly_counts(spark, base_dir).withColumnRenamed("event_count", "feed_count")
+    a = archive_monthly_counts(spark, base_dir).withColumnRenamed("event_count", "archive_count")
+    joined = f.join(a, ["month", "source", "target", "cameo"], "full")
+    status = (
+        F.when(F.col("feed_count").isNotNull() & F.col("archive_count").isNotNull(), "both")
+        .when(F.col("feed_count").isNotNull(), "feed_only")
+        .otherwise("archive_only")
+    )
+    return joined.select(
+        "month",
+        "source",
+        "target",
+        "cameo",
+        F.coalesce("feed_count", F.lit(0)).cast("long").alias("feed_count"),
+        F.coalesce("archive_count", F.lit(0)).cast("long").alias("archive_count"),
+        status.alias("status"),
+    )
+
+
 # DuckDB statements of the same answers, over views named like the tables.
 
 CURRENT_CTE = """
@@ -474,3 +503,11 @@ ARCHIVE_DYAD_REPORT_SQL = report_sql(
     "c.month BETWEEN DATE '1995-01-01' AND DATE '1996-01-01'",
     counts_ctes=f"{CURRENT_CTE}, feed_counts AS ({ARCHIVE_MONTHLY_COUNTS_SQL.split(CURRENT_CTE, 1)[1]})",
 )
+
+FEED_ARCHIVE_RECONCILIATION_SQL = f"""WITH {FEED_CLASSIFIED_CTE},
+ar AS ({ARCHIVE_MONTHLY_COUNTS_SQL})
+SELECT coalesce(f.month, a.month) AS month, coalesce(f.source, a.source) AS source, coalesce(f.target, a.target) AS target,
+       coalesce(f.cameo, a.cameo) AS cameo, coalesce(f.event_count, 0) AS feed_count, coalesce(a.event_count, 0) AS archive_count,
+       CASE WHEN f.event_count IS NOT NULL AND a.event_count IS NOT NULL THEN 'both'
+            WHEN f.event_count IS NOT NULL THEN 'feed_only' ELSE 'archive_only' END AS status
+FROM feed_counts f FULL JOIN ar a ON f.month = a.month AND f.source = a.source AND f.target = a.target AND f.cameo = a.cameo"""

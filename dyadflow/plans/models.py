@@ -312,3 +312,42 @@ def dyad_root_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     patterns = PrefixSpan(minSupport=0.1, maxPatternLength=3, sequenceCol="sequence").findFrequentSequentialPatterns(seqs)
     return patterns.select(F.transform("sequence", lambda s: F.array_sort(s)).alias("pattern"), F.col("freq").cast("long"))
+
+
+def conflict_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out comparison of classifier families on the conflict task.
+
+    Linear SVM, random forest, a small feed-forward network and one-vs-rest
+    logistic regression share the features of the tree model (root, source
+    region, sector indicators); one row per model with its test ROC area and
+    accuracy.
+    """
+    from pyspark.ml.classification import LinearSVC, MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    ev = _conflict_features(spark, base_dir)
+    prep = Pipeline(
+        stages=[
+            StringIndexer(inputCols=["root", "region"], outputCols=["root_i", "region_i"], handleInvalid="keep"),
+            OneHotEncoder(inputCols=["root_i", "region_i"], outputCols=["root_v", "region_v"], handleInvalid="keep"),
+            CountVectorizer(inputCol="sectors", outputCol="sector_v", binary=True),
+            VectorAssembler(inputCols=["root_v", "region_v", "sector_v"], outputCol="features"),
+        ]
+    ).fit(ev.where(~_is_test()))
+    data = prep.transform(ev).select("event_id", "label", "features").persist()
+    train, test = data.where(~_is_test()), data.where(_is_test())
+    width = len(train.first()["features"])
+    candidates = {
+        "linear_svm": LinearSVC(maxIter=50, regParam=0.01),
+        "random_forest": RandomForestClassifier(numTrees=40, maxDepth=8, seed=SEED),
+        "feed_forward_network": MultilayerPerceptronClassifier(layers=[width, 16, 2], maxIter=100, seed=SEED),
+        "one_vs_rest_logistic": OneVsRest(classifier=LogisticRegression(maxIter=50, regParam=0.01)),
+    }
+    auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
+    acc = MulticlassClassificationEvaluator(metricName="accuracy")
+    rows = []
+    for name, est in candidates.items():
+        scored = est.fit(train).transform(test)
+        rows.append((name, test.count(), float(auc.evaluate(scored)), float(acc.evaluate(scored))))
+    data.unpersist()
+    return spark.createDataFrame(rows, "model string, test_events bigint, auc_roc double, accuracy double")

@@ -31,6 +31,7 @@ CASES = [
     (plans.duplicate_deliveries_by_file, plans.DUPLICATE_DELIVERIES_BY_FILE_SQL),
     (plans.country_root_profiles, plans.COUNTRY_ROOT_PROFILES_SQL),
     (plans.frequent_codes, plans.FREQUENT_CODES_SQL),
+    (plans.feed_archive_reconciliation, plans.FEED_ARCHIVE_RECONCILIATION_SQL),
 ]
 
 

@@ -146,3 +146,9 @@ def test_streaming_code_regression_matches_means(spark, small_dir):
     from tests.compare import assert_same
 
     assert_same(streams.stream_intensity_regression(spark, small_dir), duck(small_dir), streams.STREAM_INTENSITY_REGRESSION_SQL)
+
+
+def test_model_comparison_quality(spark, small_dir):
+    rows = models.conflict_model_comparison(spark, small_dir).collect()
+    assert {r["model"] for r in rows} == {"linear_svm", "random_forest", "feed_forward_network", "one_vs_rest_logistic"}
+    assert all(r["auc_roc"] >= 0.9 and 0.0 <= r["accuracy"] <= 1.0 for r in rows)
