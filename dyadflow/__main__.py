@@ -45,14 +45,14 @@ def main(argv: list[str] | None = None) -> int:
 
         result = report_from_files(spark, args.counts, args.scores, args.labels, args.descriptions, args.start, args.end)
         if args.output:
-            result.report.write.mode("overwrite").parquet(args.output)
-            result.rejects.write.mode("overwrite").parquet(args.output.rstrip("/") + "_rejects")
+            result.report.write.parquet(args.output)
+            result.rejects.write.parquet(args.output.rstrip("/") + "_rejects")
         else:
             result.report.show(50, truncate=False)
     else:
         from dyadflow.catalog import QUERIES
 
-        QUERIES[args.name](spark, args.tables).write.mode("overwrite").parquet(args.output)
+        QUERIES[args.name](spark, args.tables).write.parquet(args.output)
     return 0
 
 

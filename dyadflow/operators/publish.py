@@ -125,12 +125,14 @@ def overwrite_months(counts: DataFrame, path: str) -> None:
     counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
-def merge_latest(spark: SparkSession, stored: DataFrame | None, delivery: DataFrame, path: str) -> DataFrame:
+def merge_latest(spark: SparkSession, stored: DataFrame | None, delivery: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Upsert a delivery into the current-version table and write it as a new version at ``path``.
 
     A later ``ingested_at`` replaces the stored row; an earlier or equal one
-    changes nothing, so merging is order-independent and idempotent.
+    changes nothing, so merging is order-independent and idempotent.  Each
+    merge writes a new version folder; an existing ``path`` is an error
+    unless ``mode`` says otherwise.
     """
     merged = delivery if stored is None else stored.unionByName(delivery)
-    latest_versions(merged).write.mode("overwrite").parquet(path)
+    latest_versions(merged).write.mode(mode).parquet(path)
     return spark.read.parquet(path)

@@ -163,12 +163,15 @@ DYAD_REPORT_NO_DESCRIPTIONS_SQL = report_sql(
 DYAD_REPORT_UNBOUNDED_SQL = report_sql("TRUE")
 
 
-def preaggregate_files(spark: SparkSession, input_path: str, output_dir: str, pattern: str = "*.tab") -> dict[str, object]:
+def preaggregate_files(
+    spark: SparkSession, input_path: str, output_dir: str, pattern: str = "*.tab", mode: str = "errorifexists"
+) -> dict[str, object]:
     """Count every feed file under ``input_path`` into tables under ``output_dir``.
 
     Writes ``counts`` (partitioned by month), ``rejects`` (lines set aside
     with their reason) and ``header_tally``; returns their paths and the
     line tallies observed while the counts were written (no extra pass).
+    Existing outputs are an error unless ``mode`` says otherwise.
     """
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
@@ -185,10 +188,10 @@ def preaggregate_files(spark: SparkSession, input_path: str, output_dir: str, pa
         F.count_if(F.col("kind") == feed.DATA).alias("counted"),
         F.count_if(F.col("kind").isin(feed.SHORT, feed.BAD_DATE)).alias("rejected"),
     )
-    feed.monthly_counts(observed).write.mode("overwrite").partitionBy("month").parquet(out["counts"])
+    feed.monthly_counts(observed).write.mode(mode).partitionBy("month").parquet(out["counts"])
     out["tallies"] = seen.get
-    feed.rejected_lines(classified).write.mode("overwrite").parquet(out["rejects"])
-    feed.header_tally(classified).write.mode("overwrite").parquet(out["header_tally"])
+    feed.rejected_lines(classified).write.mode(mode).parquet(out["rejects"])
+    feed.header_tally(classified).write.mode(mode).parquet(out["header_tally"])
     return out
 
 

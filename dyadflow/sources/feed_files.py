@@ -38,18 +38,19 @@ def read_feed_files(spark: SparkSession, path: str, pattern: str = "*.tab") -> D
     return split_file_lines(files)
 
 
-def write_feed_files(lines: DataFrame, folder: str) -> None:
+def write_feed_files(lines: DataFrame, folder: str, mode: str = "errorifexists") -> None:
     """Write feed lines back as text, one folder per original file, lines in order.
 
     Each file's lines go to one task (hash partitioning by file name), are
     ordered by line number and written as one part file under
-    ``folder/file_name=<escaped name>/``.
+    ``folder/file_name=<escaped name>/``.  Use ``mode="append"`` to land a
+    further delivery in the same folder.
     """
     (
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .write.mode("overwrite")
+        .write.mode(mode)
         .partitionBy("file_name")
         .text(folder)
     )
