@@ -338,16 +338,18 @@ def conflict_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = data.where(~_is_test()), data.where(_is_test())
     width = len(train.first()["features"])
     candidates = {
-        "linear_svm": LinearSVC(maxIter=50, regParam=0.01),
-        "random_forest": RandomForestClassifier(numTrees=40, maxDepth=8, seed=SEED),
-        "feed_forward_network": MultilayerPerceptronClassifier(layers=[width, 16, 2], maxIter=100, seed=SEED),
-        "one_vs_rest_logistic": OneVsRest(classifier=LogisticRegression(maxIter=50, regParam=0.01)),
+        "linear_svm": LinearSVC(maxIter=20, regParam=0.01),
+        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=8, seed=SEED),
+        "feed_forward_network": MultilayerPerceptronClassifier(layers=[width, 8, 2], maxIter=30, seed=SEED),
+        "one_vs_rest_logistic": OneVsRest(classifier=LogisticRegression(maxIter=20, regParam=0.01), parallelism=2),
     }
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
     acc = MulticlassClassificationEvaluator(metricName="accuracy")
     rows = []
+    n_test = test.count()
     for name, est in candidates.items():
-        scored = est.fit(train).transform(test)
-        rows.append((name, test.count(), float(auc.evaluate(scored)), float(acc.evaluate(scored))))
+        scored = est.fit(train).transform(test).persist()
+        rows.append((name, n_test, float(auc.evaluate(scored)), float(acc.evaluate(scored))))
+        scored.unpersist()
     data.unpersist()
     return spark.createDataFrame(rows, "model string, test_events bigint, auc_roc double, accuracy double")

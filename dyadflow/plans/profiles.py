@@ -21,7 +21,7 @@ from dyadflow.plans.archive import country_root_profiles, current
 
 DIMS = len(KNOWN_ROOTS)
 KMEANS_K = 5
-KMEANS_STARTS = 10
+KMEANS_STARTS = 6
 PCA_K = 3
 SVD_K = 5
 SEED = 20240
