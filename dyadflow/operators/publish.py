@@ -1,7 +1,8 @@
 """Publishing monthly counts and maintaining stored tables.
 
-* Surrogate ids 1..N without a single-task window: rows are numbered inside
-  each month and shifted by the counts of earlier months (a small table).
+* Surrogate ids 1..N without a single-task window: rows are range-partitioned
+  on the sort key, numbered per partition and shifted by earlier partitions'
+  sizes (a table with one row per partition).
 * Validation runs as one aggregate before anything is written.
 * Stores are folders of Parquet written by single Spark jobs, whose commit
   protocol makes a job's output appear whole or not at all.
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from dyadflow.operators.dimensions import broadcast_if_small
 from dyadflow.operators.events import latest_versions
+from dyadflow.session import ensure_checkpoint_dir
 
 PUBLISHED_COLUMNS = ["id", "date", "source", "target", "cameo", "count"]
 COUNT_KEYS = ["month", "source", "target", "cameo"]
@@ -23,21 +25,28 @@ class ValidationError(ValueError):
     """Rows failed a check; nothing was written."""
 
 
-def with_surrogate_ids(rows: DataFrame, part_col: str, order_cols: list[str], start_after=0) -> DataFrame:
-    """Add ``id`` = 1..N (+ ``start_after``), dense, ordered by ``part_col`` then ``order_cols``.
+def with_dense_ids(rows: DataFrame, order_cols: list[str], start_after=0, partitions: int | None = None) -> DataFrame:
+    """Add ``id`` = 1..N (+ ``start_after``), dense, in the order of ``order_cols``.
 
-    Rows are numbered within each ``part_col`` value (one window task per
-    part), and each part's offset is the number of rows in earlier parts,
-    computed from the per-part count table (one row per part, broadcast).
+    Rows are range-partitioned on the full sort key (sampled boundaries, so
+    one hot month or country is split across tasks), numbered within each
+    partition, and shifted by the sizes of the partitions before it (a
+    table with one row per partition).  No step runs in a single task.
     """
-    sizes = rows.groupBy(part_col).agg(F.count(F.lit(1)).alias("_n"))
+    spark = rows.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Checkpointed so both uses below see the same partitions (and the
+    # lineage is cut; the copy lives in the shared checkpoint folder).
+    ensure_checkpoint_dir(spark)
+    ranged = rows.repartitionByRange(n, *order_cols).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
-        part_col,
-        (F.coalesce(F.sum("_n").over(Window.orderBy(part_col).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_off"),
+        "_pid",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
     )
-    numbered = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(part_col).orderBy(*order_cols)))
-    joined = numbered.join(broadcast_if_small(offsets), part_col)
-    return joined.withColumn("id", (F.col("_off") + F.col("_rn") + F.lit(start_after)).cast("long")).drop("_off", "_rn")
+    numbered = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_cols)))
+    joined = numbered.join(broadcast_if_small(offsets), "_pid")
+    return joined.withColumn("id", (F.col("_off") + F.col("_rn") + F.lit(start_after)).cast("long")).drop("_pid", "_off", "_rn")
 
 
 def validate_counts(counts: DataFrame) -> None:
@@ -78,7 +87,8 @@ def publish_counts(spark: SparkSession, counts: DataFrame, path: str, mode: str
     rows = counts.select(
         F.col("month").alias("date"), "source", "target", "cameo", F.col("event_count").cast("long").alias("count")
     )
-    published = with_surrogate_ids(rows, "date", ["source", "target", "cameo"], start_after).select(*PUBLISHED_COLUMNS)
+    published = with_dense_ids(rows, ["date", "source", "target", "cameo"], start_after).select(*PUBLISHED_COLUMNS)
+    # Range partitions cover contiguous dates, so each task writes few date folders.
     published.write.mode(mode).partitionBy("date").parquet(path)
     return spark.read.parquet(path).select(*PUBLISHED_COLUMNS)
 
