@@ -130,4 +130,5 @@ QUERIES = {
     "archive_orc_roundtrip": publish.archive_orc_roundtrip,
     "feed_archive_reconciliation": archive.feed_archive_reconciliation,
     "conflict_model_comparison": models.conflict_model_comparison,
+    "dyad_cogroup_lists": archive.dyad_cogroup_lists,
 }

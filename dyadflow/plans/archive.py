@@ -346,6 +346,26 @@ def feed_archive_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame
     )
 
 
+def dyad_cogroup_lists(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per directed dyad, its monthly counts in the raw feed and in the archive, side by side.
+
+    A cogroup: both sides are tagged and unioned, then grouped once by dyad;
+    each list is sorted by month and bounded by the number of months.
+    """
+    from dyadflow.plans.feed import feed_monthly_counts
+
+    def monthly(df: DataFrame, tag: str) -> DataFrame:
+        return df.groupBy("month", "source", "target").agg(F.sum("event_count").alias("n")).withColumn("side", F.lit(tag))
+
+    both = monthly(feed_monthly_counts(spark, base_dir), "feed").unionByName(monthly(archive_monthly_counts(spark, base_dir), "archive"))
+    entry = F.struct(F.col("month"), F.col("n").cast("long").alias("event_count"))
+
+    def side(tag: str) -> F.Column:
+        return F.sort_array(F.collect_list(F.when(F.col("side") == tag, entry))).alias(tag)
+
+    return both.groupBy("source", "target").agg(side("feed"), side("archive"))
+
+
 # DuckDB statements of the same answers, over views named like the tables.
 
 CURRENT_CTE = """
@@ -511,3 +531,15 @@ SELECT coalesce(f.month, a.month) AS month, coalesce(f.source, a.source) AS sour
        CASE WHEN f.event_count IS NOT NULL AND a.event_count IS NOT NULL THEN 'both'
             WHEN f.event_count IS NOT NULL THEN 'feed_only' ELSE 'archive_only' END AS status
 FROM feed_counts f FULL JOIN ar a ON f.month = a.month AND f.source = a.source AND f.target = a.target AND f.cameo = a.cameo"""
+
+DYAD_COGROUP_LISTS_SQL = f"""WITH {FEED_CLASSIFIED_CTE},
+ar AS ({ARCHIVE_MONTHLY_COUNTS_SQL}),
+b AS (
+    SELECT month, source, target, sum(event_count) AS n, 'feed' AS side FROM feed_counts GROUP BY ALL
+    UNION ALL
+    SELECT month, source, target, sum(event_count) AS n, 'archive' AS side FROM ar GROUP BY ALL
+)
+SELECT source, target,
+       coalesce(list({{'month': month, 'event_count': n}} ORDER BY month) FILTER (WHERE side = 'feed'), []) AS feed,
+       coalesce(list({{'month': month, 'event_count': n}} ORDER BY month) FILTER (WHERE side = 'archive'), []) AS archive
+FROM b GROUP BY source, target"""

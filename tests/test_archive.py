@@ -32,6 +32,7 @@ CASES = [
     (plans.country_root_profiles, plans.COUNTRY_ROOT_PROFILES_SQL),
     (plans.frequent_codes, plans.FREQUENT_CODES_SQL),
     (plans.feed_archive_reconciliation, plans.FEED_ARCHIVE_RECONCILIATION_SQL),
+    (plans.dyad_cogroup_lists, plans.DYAD_COGROUP_LISTS_SQL),
 ]
 
 
