@@ -32,7 +32,9 @@ def run_feed_folder_counts(spark: SparkSession, folder: str, out: str, files_per
     )
     extracted = F.regexp_extract("path", r"file_name=([^/]+)/[^/]*$", 1)
     named = files.select(
-        F.when(extracted != "", F.url_decode(extracted)).otherwise(F.col("path")).alias("file_name"), "value"
+        # The path is a URI (percent-encoded) of a folder name that is itself
+        # escaped, so the original name is decoded twice.
+        F.when(extracted != "", F.url_decode(F.url_decode(extracted))).otherwise(F.col("path")).alias("file_name"), "value"
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
