@@ -26,3 +26,22 @@ def test_line_numbers_survive_small_splits(spark, small_dir):
         assert got.exceptAll(lines).count() == 0 and lines.exceptAll(got).count() == 0
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_report_from_stored_counts_and_lookup_files(spark, small_dir):
+    from dyadflow.plans import feed as plans
+    from tests.compare import rows_of_spark
+
+    scratch = tempfile.mkdtemp(prefix="report-files-")
+    paths = {}
+    for name in ("score_lines", "label_lines", "description_lines"):
+        paths[name] = os.path.join(scratch, name)
+        read_table(spark, small_dir, name).orderBy("line_no").coalesce(1).select("line").write.text(paths[name])
+    counts_path = os.path.join(scratch, "counts")
+    plans.feed_monthly_counts(spark, small_dir).write.partitionBy("month").parquet(counts_path)
+    result = plans.report_from_files(
+        spark, counts_path, paths["score_lines"], paths["label_lines"], paths["description_lines"], "1995-01", "1996-01"
+    )
+    assert rows_of_spark(result.report) == rows_of_spark(plans.dyad_report(spark, small_dir))
+    no_desc = plans.report_from_files(spark, counts_path, paths["score_lines"], paths["label_lines"], None, "1995-01", "1996-01")
+    assert rows_of_spark(no_desc.report) == rows_of_spark(plans.dyad_report_no_descriptions(spark, small_dir))
