@@ -19,6 +19,7 @@ def main(argv: list[str] | None = None) -> int:
     pre = sub.add_parser("preaggregate", help="count raw .tab feed files")
     pre.add_argument("input", help="folder or glob of feed files")
     pre.add_argument("output", help="output folder")
+    pre.add_argument("--pattern", default="*.tab", help="file name pattern of feed files (default *.tab)")
     rep = sub.add_parser("report", help="scored dyad report")
     rep.add_argument("counts")
     rep.add_argument("scores")
@@ -38,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "preaggregate":
         from dyadflow.plans.feed import preaggregate_files
 
-        for name, path in preaggregate_files(spark, args.input, args.output).items():
+        for name, path in preaggregate_files(spark, args.input, args.output, args.pattern).items():
             print(f"{name}: {path}")
     elif args.command == "report":
         from dyadflow.plans.feed import report_from_files
