@@ -275,17 +275,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def run_latest_counts(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
+def run_latest_counts(spark: SparkSession, events: DataFrame, out: str, snapshot_every: int = 20) -> DataFrame:
     """Monthly dyad counts of the latest delivery of each event, kept current as revisions arrive.
 
     Each micro-batch is merged like a keyed upsert, entirely in the JVM:
     the batch's latest row per event is compared with the event's stored
-    version (looked up in the state log of earlier batches with a semi-join
-    on the batch's event ids); a newer delivery writes its row to the state
-    log and a -1 for the old group and +1 for the new group to the delta
-    log.  Both logs are keyed by batch id and a replayed batch reads only
-    earlier batches, so a restart never double counts.  Counts are the sum
-    of deltas; groups that fall to zero disappear.
+    version (looked up with a semi-join on the batch's event ids in the
+    latest snapshot plus the state-log batches written after it); a newer
+    delivery writes its row to the state log and a -1 for the old group and
+    +1 for the new group to the delta log.  Every ``snapshot_every`` batches
+    the current versions are written as a snapshot, so lookups never scan
+    the whole history.  Logs and snapshots are keyed by batch id and a
+    replayed batch reads only earlier ones, so a restart never double
+    counts.  Counts are the sum of deltas; groups that fall to zero vanish.
     """
     rows = events.select(
         "event_id",
@@ -295,23 +297,40 @@ def run_latest_counts(spark: SparkSession, events: DataFrame, out: str) -> DataF
         clean_country("target_country").alias("target"),
         F.col("cameo_code").alias("cameo"),
     )
-    state_dir, delta_dir = f"{out}/state", _log(out)
+    state_dir, snap_dir, delta_dir = f"{out}/state", f"{out}/snapshot", _log(out)
     payload = ["ts", *GROUP_COLUMNS]
 
+    def latest(df: DataFrame) -> DataFrame:
+        return df.groupBy("event_id").agg(F.max_by(F.struct(*payload), "ts").alias("v")).select("event_id", "v.*")
+
+    def stored_before(batch_id: int) -> DataFrame | None:
+        """Current versions as of the end of batch ``batch_id - 1`` (None when empty)."""
+        parts = []
+        upto = -1
+        snaps = _read_or_none(spark, snap_dir)
+        if snaps is not None:
+            found = snaps.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
+            if found is not None:
+                upto = found
+                parts.append(snaps.where(F.col("upto") == upto).select("event_id", *payload))
+        log = _read_or_none(spark, state_dir)
+        if log is not None:
+            parts.append(log.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)).select("event_id", *payload))
+        if not parts:
+            return None
+        out_df = parts[0]
+        for part in parts[1:]:
+            out_df = out_df.unionByName(part)
+        return out_df
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = batch.groupBy("event_id").agg(F.max_by(F.struct(*payload), "ts").alias("n")).select("event_id", "n.*")
-        stored = _read_or_none(spark, state_dir)
+        new = latest(batch)
+        stored = stored_before(batch_id)
         if stored is None:
-            prior = latest.select("event_id", *[F.lit(None).cast(latest.schema[c].dataType).alias(c) for c in payload]).limit(0)
+            prior = new.select("event_id", *[F.lit(None).cast(new.schema[c].dataType).alias(c) for c in payload]).limit(0)
         else:
-            prior = (
-                stored.where(F.col("batch_id") < batch_id)
-                .join(latest.select("event_id"), "event_id", "left_semi")
-                .groupBy("event_id")
-                .agg(F.max_by(F.struct(*payload), "ts").alias("o"))
-                .select("event_id", "o.*")
-            )
-        n, o = latest.alias("n"), prior.alias("o")
+            prior = latest(stored.join(new.select("event_id"), "event_id", "left_semi"))
+        n, o = new.alias("n"), prior.alias("o")
         changed = n.join(o, "event_id", "left").where(F.col("o.ts").isNull() | (F.col("n.ts") > F.col("o.ts")))
         changed = changed.persist()
         plus = changed.select(*[F.col(f"n.{c}").alias(c) for c in GROUP_COLUMNS], F.lit(1).alias("delta"))
@@ -323,80 +342,9 @@ def run_latest_counts(spark: SparkSession, events: DataFrame, out: str) -> DataF
             f"{state_dir}/batch_id={batch_id}"
         )
         changed.unpersist()
+        if (batch_id + 1) % snapshot_every == 0:
+            latest(stored_before(batch_id + 1)).write.mode("overwrite").parquet(f"{snap_dir}/upto={batch_id}")
 
     run_available(rows.writeStream.foreachBatch(merge), _ckpt(out))
     total = summed_per_key(spark, delta_dir, GROUP_COLUMNS, ["delta"])
     return total.where(F.col("delta") > 0).select(*GROUP_COLUMNS, F.col("delta").cast("long").alias("event_count"))
-
-
-def run_code_regression(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
-    """Least-squares model of intensity on event-code indicators, updated per batch.
-
-    With one indicator per code the least-squares coefficient of a code is
-    the mean intensity of its events, so the model is exactly its running
-    count and sum per code: each batch warm-starts from the stored sums.
-    """
-    x = F.col("intensity")
-    agg = events.where(x.isNotNull()).groupBy("cameo_code").agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
-    cur = latest_per_key(spark, _log(out), ["cameo_code"])
-    return cur.select("cameo_code", F.col("n").cast("long").alias("n"), (F.col("s") / F.col("n")).alias("coefficient"))
-
-
-def run_location_kmeans(spark: SparkSession, events: DataFrame, out: str, k: int = 6, decay: float = 0.9, seed: int = 20240) -> DataFrame:
-    """Streaming k-means of event locations with exponential forgetting.
-
-    The first batch seeds the centres with k-means||; every later batch
-    assigns its points to the nearest centre and moves each centre to the
-    weighted mean of its decayed past mass and the batch's points.  The
-    centres after each batch are written under ``centres/batch_id=<id>``.
-    """
-    from pyspark.ml.clustering import KMeans
-    from pyspark.ml.feature import VectorAssembler
-
-    points = events.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("latitude", "longitude")
-    path = f"{out}/centres"
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        previous = _read_or_none(spark, path)
-        if previous is not None:
-            previous = previous.where(F.col("batch_id") < batch_id)
-            last = previous.agg(F.max("batch_id")).first()[0]
-        if previous is None or last is None:
-            if batch.isEmpty():
-                return
-            vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="f").transform(batch)
-            model = KMeans(k=k, seed=seed, featuresCol="f").fit(vec)
-            sizes = model.summary.clusterSizes
-            rows = [(i, float(c[0]), float(c[1]), float(sizes[i])) for i, c in enumerate(model.clusterCenters())]
-            spark.createDataFrame(rows, "cluster int, lat double, lon double, weight double").write.mode("overwrite").parquet(
-                f"{path}/batch_id={batch_id}"
-            )
-            return
-        centres = previous.where(F.col("batch_id") == last).drop("batch_id").orderBy("cluster").collect()
-        table = F.array(*[F.struct(F.lit(c["cluster"]).alias("cluster"), F.lit(c["lat"]).alias("lat"), F.lit(c["lon"]).alias("lon")) for c in centres])
-        nearest = F.array_min(
-            F.transform(
-                table,
-                lambda c: F.struct(
-                    (F.pow(F.col("latitude") - c["lat"], 2) + F.pow(F.col("longitude") - c["lon"], 2)).alias("d"),
-                    c["cluster"].alias("cluster"),
-                ),
-            )
-        )["cluster"]
-        stats = batch.groupBy(nearest.alias("cluster")).agg(
-            F.count(F.lit(1)).cast("double").alias("m"), F.sum("latitude").alias("slat"), F.sum("longitude").alias("slon")
-        )
-        old = spark.createDataFrame([(c["cluster"], c["lat"], c["lon"], c["weight"]) for c in centres], "cluster int, lat double, lon double, weight double")
-        merged = old.join(stats, "cluster", "left").select(
-            "cluster",
-            F.col("weight") * decay + F.coalesce("m", F.lit(0.0)),
-            ((F.col("lat") * F.col("weight") * decay + F.coalesce("slat", F.lit(0.0))) / (F.col("weight") * decay + F.coalesce("m", F.lit(0.0)))).alias("lat"),
-            ((F.col("lon") * F.col("weight") * decay + F.coalesce("slon", F.lit(0.0))) / (F.col("weight") * decay + F.coalesce("m", F.lit(0.0)))).alias("lon"),
-        ).toDF("cluster", "weight", "lat", "lon")
-        merged.select("cluster", "lat", "lon", "weight").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    run_available(points.writeStream.foreachBatch(update), _ckpt(out))
-    log = read_batches(spark, path)
-    last = log.agg(F.max("batch_id")).scalar()
-    return log.where(F.col("batch_id") == last).select("cluster", "lat", "lon", "weight")

@@ -112,3 +112,17 @@ def test_restart_running_totals(spark, small_dir):
 def test_parquet_stream_reads_single_file_tables(spark, small_dir):
     s = parquet_stream(spark, os.path.join(small_dir, "coded_events.parquet"))
     assert s.isStreaming
+
+
+def test_latest_counts_with_snapshots(spark, small_dir):
+    scratch = tempfile.mkdtemp(prefix="stream-snap-")
+    staged = _stage_deliveries(spark, small_dir, os.path.join(scratch, "staged"))
+    landing = os.path.join(scratch, "landing")
+    for path in staged:
+        spark.read.parquet(path).write.mode("append").parquet(landing)
+    schema = spark.read.parquet(staged[0]).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    out = os.path.join(scratch, "out")
+    got = jobs.run_latest_counts(spark, stream, out, snapshot_every=2)
+    assert os.path.isdir(os.path.join(out, "snapshot", "upto=1"))
+    assert_same(got, duck(small_dir), archive.ARCHIVE_MONTHLY_COUNTS_SQL)
