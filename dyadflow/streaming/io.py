@@ -26,11 +26,57 @@ def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(stream_glob(path))
 
 
-def batch_log_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` function writing each batch to ``path/batch_id=<id>`` (overwrite)."""
+SNAPSHOT_EVERY = 20
+
+
+def _snapshot_dir(path: str) -> str:
+    # A leading underscore hides the folder from readers of the batch log.
+    return f"{path}/_snapshot"
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def _log_since_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """Batch rows after the newest snapshot (which joins as batch ``upto``), up to ``before``."""
+    log = spark.read.parquet(path)
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN) < before)
+    snaps = _read_or_none(spark, _snapshot_dir(path))
+    if snaps is None:
+        return log
+    if before is not None:
+        snaps = snaps.where(F.col("upto") < before)
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return log
+    snap = snaps.where(F.col("upto") == upto).drop("upto").withColumn(BATCH_COLUMN, F.lit(upto))
+    return snap.unionByName(log.where(F.col(BATCH_COLUMN) > upto), allowMissingColumns=True)
+
+
+def batch_log_writer(
+    path: str, keys: Sequence[str] | None = None, summed: Sequence[str] | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` function writing each batch to ``path/batch_id=<id>`` (overwrite).
+
+    With ``keys`` given, every ``snapshot_every`` batches the current view
+    (latest row per key, or the sums of ``summed`` per key) is also written
+    as a snapshot, so readers never scan the whole history.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        if keys and snapshot_every and (batch_id + 1) % snapshot_every == 0:
+            spark = batch.sparkSession
+            rows = _log_since_snapshot(spark, path, batch_id + 1)
+            view = _sum_rows(rows, keys, summed) if summed else _latest_rows(rows, keys)
+            view.write.mode("overwrite").parquet(f"{_snapshot_dir(path)}/upto={batch_id}")
 
     return write
 
@@ -48,15 +94,21 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _sum_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
 def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
     """Upsert view of a batch log: for every key, its row from the latest batch."""
-    log = read_batches(spark, path)
-    values = [c for c in log.columns if c not in (*keys, BATCH_COLUMN)]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return _latest_rows(_log_since_snapshot(spark, path), keys)
 
 
 def summed_per_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Additive view of a batch log of deltas: the sum of every value per key."""
-    log = read_batches(spark, path)
-    return log.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+    return _sum_rows(_log_since_snapshot(spark, path), keys, values)

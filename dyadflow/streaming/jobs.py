@@ -42,7 +42,7 @@ def run_running_dyad_totals(spark: SparkSession, events: DataFrame, out: str) ->
     agg = events.groupBy(
         clean_country("source_country").alias("source"), clean_country("target_country").alias("target")
     ).agg(F.count(F.lit(1)).alias("total"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["source", "target"])), _ckpt(out))
     return latest_per_key(spark, _log(out), ["source", "target"])
 
 
@@ -51,7 +51,7 @@ def run_daily_root_counts(spark: SparkSession, events: DataFrame, out: str) -> D
     agg = events.groupBy(F.window("ingested_at", DAY).alias("w"), event_root("cameo_code").alias("root")).agg(
         F.count(F.lit(1)).alias("event_count")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "root", "event_count")
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["window_start", "root"])), _ckpt(out))
     return latest_per_key(spark, _log(out), ["window_start", "root"]).select("window_start", "window_end", "root", "event_count")
 
 
@@ -61,7 +61,7 @@ def run_sliding_conflict(spark: SparkSession, events: DataFrame, out: str) -> Da
     agg = neg.groupBy(F.window("ingested_at", "7 days", DAY).alias("w"), default_country("source_country").alias("source")).agg(
         F.count(F.lit(1)).alias("conflict_count")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "source", "conflict_count")
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["window_start", "source"])), _ckpt(out))
     return latest_per_key(spark, _log(out), ["window_start", "source"]).select(
         "window_start", "window_end", "source", "conflict_count"
     )
@@ -76,7 +76,7 @@ def run_dyad_first_last(spark: SparkSession, events: DataFrame, out: str) -> Dat
     agg = events.groupBy(
         clean_country("source_country").alias("source"), clean_country("target_country").alias("target"), "event_id"
     ).agg(F.min("event_date").alias("first_date"), F.max("event_date").alias("last_date"), F.max("ingested_at").alias("last_arrival"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["source", "target", "event_id"])), _ckpt(out))
     per_event = latest_per_key(spark, _log(out), ["source", "target", "event_id"])
     return per_event.groupBy("source", "target").agg(
         F.min("first_date").alias("first_date"),
@@ -128,7 +128,7 @@ def run_late_arrivals(spark: SparkSession, events: DataFrame, out: str) -> DataF
         F.count_if(delay_us > LATE_AFTER_DAYS * MICROS_PER_DAY).cast("long").alias("late_rows"),
         F.max(F.floor(delay_us / MICROS_PER_DAY)).cast("long").alias("max_delay_days"),
     )
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["arrival_month"])), _ckpt(out))
     return latest_per_key(spark, _log(out), ["arrival_month"])
 
 
@@ -175,7 +175,7 @@ def run_score_rank(spark: SparkSession, events: DataFrame, scores: DataFrame, ou
         .where(F.col("score").isNotNull())
     )
     agg = scored.groupBy("cameo_code", "score").agg(F.count(F.lit(1)).alias("event_count"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["cameo_code", "score"])), _ckpt(out))
     counts = latest_per_key(spark, _log(out), ["cameo_code", "score"])
     weighted = counts.select("cameo_code", "event_count", "score", (F.col("score") * F.col("event_count")).alias("weight"))
     # One row per scored code: the ranking window sees the code vocabulary only.
@@ -192,7 +192,7 @@ def run_query_metrics(spark: SparkSession, log_lines: DataFrame, out: str) -> Da
     agg = parsed.groupBy("path", "user").agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") != 200).cast("long").alias("errors")
     )
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["path", "user"])), _ckpt(out))
     cur = latest_per_key(spark, _log(out), ["path", "user"]).groupBy("path").agg(
         F.sum("requests").cast("long").alias("requests"),
         F.sum("errors").cast("long").alias("errors"),
@@ -232,7 +232,7 @@ def run_feed_union(spark: SparkSession, feed_lines: DataFrame, events: DataFrame
     agg = fl.unionByName(ar).groupBy("month", "root").agg(
         F.sum("f").cast("long").alias("feed_events"), F.sum("a").cast("long").alias("archive_events")
     )
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["month", "root"])), _ckpt(out))
     cur = latest_per_key(spark, _log(out), ["month", "root"])
     return cur.withColumn("total", F.col("feed_events") + F.col("archive_events"))
 
@@ -242,7 +242,7 @@ def run_welch(spark: SparkSession, events: DataFrame, group_a: str, group_b: str
     x = F.col("intensity")
     rows = events.where(x.isNotNull() & F.col("publisher").isin(group_a, group_b))
     agg = rows.groupBy("publisher").agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"), F.sum(x * x).alias("ss"))
-    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out))), _ckpt(out))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["publisher"])), _ckpt(out))
     cur = latest_per_key(spark, _log(out), ["publisher"])
     stats = cur.select(
         "publisher", "n", (F.col("s") / F.col("n")).alias("mean"),
@@ -335,9 +335,8 @@ def run_latest_counts(spark: SparkSession, events: DataFrame, out: str, snapshot
         changed = changed.persist()
         plus = changed.select(*[F.col(f"n.{c}").alias(c) for c in GROUP_COLUMNS], F.lit(1).alias("delta"))
         minus = changed.where(F.col("o.ts").isNotNull()).select(*[F.col(f"o.{c}").alias(c) for c in GROUP_COLUMNS], F.lit(-1).alias("delta"))
-        plus.unionByName(minus).groupBy(*GROUP_COLUMNS).agg(F.sum("delta").cast("long").alias("delta")).write.mode(
-            "overwrite"
-        ).parquet(f"{delta_dir}/batch_id={batch_id}")
+        deltas = plus.unionByName(minus).groupBy(*GROUP_COLUMNS).agg(F.sum("delta").cast("long").alias("delta"))
+        batch_log_writer(delta_dir, GROUP_COLUMNS, ["delta"], snapshot_every)(deltas, batch_id)
         changed.select("event_id", *[F.col(f"n.{c}").alias(c) for c in payload]).write.mode("overwrite").parquet(
             f"{state_dir}/batch_id={batch_id}"
         )
@@ -348,3 +347,76 @@ def run_latest_counts(spark: SparkSession, events: DataFrame, out: str, snapshot
     run_available(rows.writeStream.foreachBatch(merge), _ckpt(out))
     total = summed_per_key(spark, delta_dir, GROUP_COLUMNS, ["delta"])
     return total.where(F.col("delta") > 0).select(*GROUP_COLUMNS, F.col("delta").cast("long").alias("event_count"))
+
+
+def run_code_regression(spark: SparkSession, events: DataFrame, out: str) -> DataFrame:
+    """Least-squares model of intensity on event-code indicators, updated per batch.
+
+    With one indicator per code the least-squares coefficient of a code is
+    the mean intensity of its events, so the model is exactly its running
+    count and sum per code: each batch warm-starts from the stored sums.
+    """
+    x = F.col("intensity")
+    agg = events.where(x.isNotNull()).groupBy("cameo_code").agg(F.count(F.lit(1)).alias("n"), F.sum(x).alias("s"))
+    run_available(agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(_log(out), ["cameo_code"])), _ckpt(out))
+    cur = latest_per_key(spark, _log(out), ["cameo_code"])
+    return cur.select("cameo_code", F.col("n").cast("long").alias("n"), (F.col("s") / F.col("n")).alias("coefficient"))
+
+
+def run_location_kmeans(spark: SparkSession, events: DataFrame, out: str, k: int = 6, decay: float = 0.9, seed: int = 20240) -> DataFrame:
+    """Streaming k-means of event locations with exponential forgetting.
+
+    The first batch seeds the centres with k-means||; every later batch
+    assigns its points to the nearest centre and moves each centre to the
+    weighted mean of its decayed past mass and the batch's points.  The
+    centres after each batch are written under ``centres/batch_id=<id>``.
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    points = events.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).select("latitude", "longitude")
+    path = f"{out}/centres"
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        previous = _read_or_none(spark, path)
+        if previous is not None:
+            previous = previous.where(F.col("batch_id") < batch_id)
+            last = previous.agg(F.max("batch_id")).first()[0]
+        if previous is None or last is None:
+            if batch.isEmpty():
+                return
+            vec = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="f").transform(batch)
+            model = KMeans(k=k, seed=seed, featuresCol="f").fit(vec)
+            sizes = model.summary.clusterSizes
+            rows = [(i, float(c[0]), float(c[1]), float(sizes[i])) for i, c in enumerate(model.clusterCenters())]
+            spark.createDataFrame(rows, "cluster int, lat double, lon double, weight double").write.mode("overwrite").parquet(
+                f"{path}/batch_id={batch_id}"
+            )
+            return
+        centres = previous.where(F.col("batch_id") == last).drop("batch_id").orderBy("cluster").collect()
+        table = F.array(*[F.struct(F.lit(c["cluster"]).alias("cluster"), F.lit(c["lat"]).alias("lat"), F.lit(c["lon"]).alias("lon")) for c in centres])
+        nearest = F.array_min(
+            F.transform(
+                table,
+                lambda c: F.struct(
+                    (F.pow(F.col("latitude") - c["lat"], 2) + F.pow(F.col("longitude") - c["lon"], 2)).alias("d"),
+                    c["cluster"].alias("cluster"),
+                ),
+            )
+        )["cluster"]
+        stats = batch.groupBy(nearest.alias("cluster")).agg(
+            F.count(F.lit(1)).cast("double").alias("m"), F.sum("latitude").alias("slat"), F.sum("longitude").alias("slon")
+        )
+        old = spark.createDataFrame([(c["cluster"], c["lat"], c["lon"], c["weight"]) for c in centres], "cluster int, lat double, lon double, weight double")
+        merged = old.join(stats, "cluster", "left").select(
+            "cluster",
+            F.col("weight") * decay + F.coalesce("m", F.lit(0.0)),
+            ((F.col("lat") * F.col("weight") * decay + F.coalesce("slat", F.lit(0.0))) / (F.col("weight") * decay + F.coalesce("m", F.lit(0.0)))).alias("lat"),
+            ((F.col("lon") * F.col("weight") * decay + F.coalesce("slon", F.lit(0.0))) / (F.col("weight") * decay + F.coalesce("m", F.lit(0.0)))).alias("lon"),
+        ).toDF("cluster", "weight", "lat", "lon")
+        merged.select("cluster", "lat", "lon", "weight").write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    run_available(points.writeStream.foreachBatch(update), _ckpt(out))
+    log = read_batches(spark, path)
+    last = log.agg(F.max("batch_id")).scalar()
+    return log.where(F.col("batch_id") == last).select("cluster", "lat", "lon", "weight")

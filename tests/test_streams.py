@@ -126,3 +126,21 @@ def test_latest_counts_with_snapshots(spark, small_dir):
     got = jobs.run_latest_counts(spark, stream, out, snapshot_every=2)
     assert os.path.isdir(os.path.join(out, "snapshot", "upto=1"))
     assert_same(got, duck(small_dir), archive.ARCHIVE_MONTHLY_COUNTS_SQL)
+
+
+def test_batch_log_snapshots_keep_views_exact(spark):
+    from dyadflow.streaming.io import batch_log_writer, latest_per_key, summed_per_key
+
+    root = tempfile.mkdtemp(prefix="batch-log-")
+    latest_path, sum_path = os.path.join(root, "latest"), os.path.join(root, "sum")
+    write_latest = batch_log_writer(latest_path, ["k"], snapshot_every=2)
+    write_sum = batch_log_writer(sum_path, ["k"], ["v"], snapshot_every=2)
+    # Made-up keyed updates for the test, one DataFrame per micro-batch.
+    batches = [[("a", 1), ("b", 1)], [("a", 2)], [("c", 5)], [("b", 7), ("c", 1)], [("a", 3)]]
+    for i, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "k string, v bigint")
+        write_latest(df, i)
+        write_sum(df, i)
+    assert os.path.isdir(os.path.join(latest_path, "_snapshot", "upto=3"))
+    assert {tuple(r) for r in latest_per_key(spark, latest_path, ["k"]).collect()} == {("a", 3), ("b", 7), ("c", 1)}
+    assert {tuple(r) for r in summed_per_key(spark, sum_path, ["k"], ["v"]).collect()} == {("a", 6), ("b", 8), ("c", 6)}
