@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dyadflow.operators import feed
 from dyadflow.sources.feed_files import split_file_lines
-from dyadflow.streaming.io import run_available, summed_per_key
+from dyadflow.streaming.io import batch_log_writer, run_available, summed_per_key
 
 
 def run_feed_folder_counts(spark: SparkSession, folder: str, out: str, files_per_batch: int = 64) -> DataFrame:
@@ -39,7 +39,7 @@ def run_feed_folder_counts(spark: SparkSession, folder: str, out: str, files_per
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = feed.classify_lines(split_file_lines(batch)).persist()
-        feed.monthly_counts(classified).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        batch_log_writer(f"{out}/counts", feed.COUNT_KEYS, ["event_count"])(feed.monthly_counts(classified), batch_id)
         feed.rejected_lines(classified).write.mode("overwrite").parquet(f"{out}/rejects/batch_id={batch_id}")
         classified.unpersist()
 

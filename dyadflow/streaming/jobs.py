@@ -154,9 +154,10 @@ def run_publisher_blocklist(spark: SparkSession, events: DataFrame, out: str, bl
         listed = F.col("publisher").isin(blocked)
         batch = batch.withColumn("_blocked", F.coalesce(listed, F.lit(False)))
         batch.where(~F.col("_blocked")).drop("_blocked").write.mode("overwrite").parquet(f"{out}/kept/batch_id={batch_id}")
-        batch.groupBy(utc_date("ingested_at").alias("day")).agg(
+        day_counts = batch.groupBy(utc_date("ingested_at").alias("day")).agg(
             F.count_if(~F.col("_blocked")).cast("long").alias("kept"), F.count_if("_blocked").cast("long").alias("dropped")
-        ).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        )
+        batch_log_writer(f"{out}/counts", ["day"], ["kept", "dropped"])(day_counts, batch_id)
 
     run_available(events.writeStream.foreachBatch(write), _ckpt(out))
     return summed_per_key(spark, f"{out}/counts", ["day"], ["kept", "dropped"])
