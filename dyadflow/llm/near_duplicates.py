@@ -213,7 +213,9 @@ def _across(members: DataFrame, n: int, percent: int) -> DataFrame:
     # the larger set of a pair is of the band itself; its tile meets each tile of both bands
     first = dealt.where("upper").select("*", F.lit(0).alias("side"), F.col("tile").alias("i"), F.explode(every).alias("j"))
     second = dealt.select("*", F.lit(1).alias("side"), F.explode(every).alias("i"), F.col("tile").alias("j"))
-    return first.unionByName(second).groupBy("cluster", "band", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
+    tiles = ["cluster", "band", "i", "j"]
+    tasks = 4 * members.sparkSession.sparkContext.defaultParallelism  # tiles are small and take long
+    return first.unionByName(second).repartition(tasks, *tiles).groupBy(*tiles).applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:

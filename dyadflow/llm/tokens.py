@@ -16,7 +16,7 @@ import numpy as np
 _SPACE = r" \t-\r\x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: Distinct pieces remembered by a worker before it starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 1_500_000
 
 
 class Encoder:
