@@ -24,7 +24,7 @@ WINDOW = 16
 _STRETCH = 1 << 20
 
 
-def _gram_hashes(points: np.ndarray, gram: int) -> np.ndarray:
+def gram_hashes(points: np.ndarray, gram: int) -> np.ndarray:
     """Hash of every run of ``gram`` characters, built by joining shorter runs."""
     runs, size, out, done = mix64(points.astype(np.uint64) + np.uint64(1)), 1, None, 0
     while True:
@@ -48,10 +48,10 @@ def winnow(text: str | None, gram: int = GRAM, window: int = WINDOW) -> tuple[np
     if not len(points):
         return np.zeros(0, np.uint64), np.zeros(0, np.int64)
     if len(points) < gram:
-        return _gram_hashes(points, len(points)), np.zeros(1, np.int64)
+        return gram_hashes(points, len(points)), np.zeros(1, np.int64)
     hashes, places = [], []
     for start in range(0, max(1, len(points) - gram + 1), _STRETCH):
-        part = _gram_hashes(points[start : start + _STRETCH + window + gram - 2], gram)
+        part = gram_hashes(points[start : start + _STRETCH + window + gram - 2], gram)
         # the low bits hold the position backwards: of equal hashes the rightmost is smallest
         at = np.arange(len(part), dtype=np.uint64)
         low = (part & ~np.uint64(0x1FFFFF)) | (np.uint64(0x1FFFFF) - at)

@@ -26,7 +26,7 @@ from dyadflow.sources.tables import read_table
 #: Preceding bytes that a prediction looks at, from 3 to 7.
 DEPTH = 5
 #: Documents that are scored together.
-BLOCK_DOCS = 8000
+BLOCK_DOCS = 4000
 _END = 10
 _ITEMS = "bin int, kind int, block int, keys binary, numbers binary"
 _NAMES = ["bin", "kind", "block", "keys", "numbers"]
@@ -62,7 +62,7 @@ def _totals(keys: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[last], np.diff(sums[last], prepend=0)
 
 
-class _Tally:
+class Tally:
     """Distinct values and how often they came, from many arrays."""
 
     def __init__(self):
@@ -183,7 +183,7 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
     docs = docs.select(F.coalesce(block_of(F.col("doc_id"), rows, block_docs), F.lit(0)).alias("block"), "doc_id", "text", "held_out")
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words, trained, others = _Tally(), _Tally(), _Tally()
+        words, trained, others = Tally(), Tally(), Tally()
 
         def packed() -> pd.DataFrame:
             (known, n), new = trained.get(), others.get()[0]
@@ -198,11 +198,11 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
                     words.add(np.append(own_words, np.uint64(_END)))  # the end is a token as well
             if len(words.keys) + len(trained.keys) + len(others.keys) > 8_000_000:
                 yield packed()
-                words, trained, others = _Tally(), _Tally(), _Tally()
+                words, trained, others = Tally(), Tally(), Tally()
         yield packed()
 
     def wanted(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        words, grams = _Tally(), _Tally()
+        words, grams = Tally(), Tally()
         words.add(np.array([_END], np.uint64))
         for text in block["text"]:
             own_words, own_grams = text_parts(text, depth)
@@ -258,8 +258,9 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
         out = []
         for doc_id, text, held_out in zip(block["doc_id"], block["text"], block["held_out"]):
             own_words, own_grams = text_parts(text, depth)
-            at = np.searchsorted(words, np.append(own_words, np.uint64(_END)))
-            bits = float(costs[np.searchsorted(grams, own_grams)].sum(dtype=np.float64))
+            # sorted values are looked up much faster, and only sums are wanted
+            at = np.searchsorted(words, np.sort(np.append(own_words, np.uint64(_END))))
+            bits = float(costs[np.searchsorted(grams, np.sort(own_grams))].sum(dtype=np.float64))
             out.append((doc_id, held_out, len(at), int((counts[at] > 0).sum()), total, float(base[at].sum()), -bits * math.log10(2), bits / len(own_grams)))
         names = ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"]
         return pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
