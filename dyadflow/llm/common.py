@@ -59,6 +59,11 @@ def block_of(doc_id: Column, rows: int, per_block: int) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(max(1, math.ceil(rows / per_block)))).cast("int")
 
 
+def spread(df: DataFrame, key: str, groups: int) -> DataFrame:
+    """Rows by ``key`` in about as many tasks as there are groups, each of which is much work."""
+    return df.repartition(2 * groups, key)
+
+
 def ordered_ranges(df: DataFrame, per_range: int) -> tuple[DataFrame, int]:
     """Deal rows out to sorted partitions of ascending ``doc_id``, nulls last.
 
@@ -78,7 +83,7 @@ def ordered_ranges(df: DataFrame, per_range: int) -> tuple[DataFrame, int]:
         found = df.agg(F.min("doc_id").alias("low"), F.percentile_approx("doc_id", levels, 50 * wanted).alias("cuts")).first()
     every = found["cuts"] or []
     cuts = np.array(sorted({every[i * len(every) // wanted] for i in range(1, wanted)} - {found["low"]}) if every else [], np.int64)
-    low, ranges = found["low"], len(cuts) + 1
+    low, ranges = -1 if found["low"] is None else found["low"], len(cuts) + 1
 
     @F.pandas_udf("array<int>")
     def places(ids: pd.Series) -> pd.Series:

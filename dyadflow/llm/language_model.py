@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadflow.llm.common import block_of, lower_bytes, word_bounds, word_hashes
+from dyadflow.llm.common import block_of, lower_bytes, spread, word_bounds, word_hashes
 from dyadflow.session import ensure_checkpoint_dir
 from dyadflow.sources.tables import read_table
 
@@ -99,7 +99,7 @@ def _dealt(kind: int, block: int, keys: np.ndarray, counts: np.ndarray, bins: in
     """A row for each bin, with its keys and their counts."""
     order, cuts = _bin_order(kind, keys, bins)
     keys, counts = keys[order], np.minimum(counts, 2**32 - 1).astype(np.uint32)[order]
-    return [(i, kind, block, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(pairwise(cuts.tolist()))]
+    return [(i, kind, block, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(pairwise(cuts.tolist())) if b > a]
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -179,7 +179,8 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
     """
     ensure_checkpoint_dir(docs.sparkSession)
     rows = docs.count()
-    bins = max(4, round(rows / block_docs))
+    n_blocks = math.ceil(rows / block_docs) or 1
+    bins = max(4, n_blocks)
     docs = docs.select(F.coalesce(block_of(F.col("doc_id"), rows, block_docs), F.lit(0)).alias("block"), "doc_id", "text", "held_out")
 
     def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,13 +225,17 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
 
     def second_level(items: pd.DataFrame) -> pd.DataFrame:
         grams, counts = gathered(items, _GRAMS)
+        words = gathered(items, _WORDS)[1]
+        own = pd.DataFrame({"key": [-1], "n0": [float(len(words))], "n1": [float(words.sum())], "weighted": [0.0]})  # distinct words and all
+        if not len(grams):
+            return own
         last = _tree(grams, counts, depth)[-1]
-        return pd.DataFrame({"key": (last.keys & np.uint64(0xFFFF)).astype(np.int64), "n0": last.n0, "n1": last.n1, "weighted": last.weighted})
+        return pd.concat([own, pd.DataFrame({"key": (last.keys & np.uint64(0xFFFF)).astype(np.int64), "n0": last.n0, "n1": last.n1, "weighted": last.weighted})])
 
     def answer(items: pd.DataFrame) -> pd.DataFrame:
         words, counts = gathered(items, _WORDS)
         grams, n = gathered(items, _GRAMS)
-        costs = code_lengths(grams, n, top, depth).astype(np.float32)
+        costs = code_lengths(grams, n, top, depth).astype(np.float32) if len(grams) else np.zeros(0, np.float32)
         out = []
         for row in items[items["kind"] >= _ASKED_WORDS].itertuples():
             keys = np.frombuffer(row.keys, np.uint64)
@@ -239,8 +244,8 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
             else:
                 at = np.minimum(np.searchsorted(words, keys), max(0, len(words) - 1))
                 found = np.where(words[at] == keys, counts[at], 0) if len(words) else np.zeros(len(keys), np.int64)
-            out.append((row.bin, row.kind, row.block, found.astype(np.float32 if row.kind == _ASKED_GRAMS else np.int64).tobytes(), len(words), int(counts.sum())))
-        return pd.DataFrame(out, columns=["bin", "kind", "block", "numbers", "distinct", "total"])
+            out.append((row.bin, row.kind, row.block, found.astype(np.float32 if row.kind == _ASKED_GRAMS else np.int64).tobytes()))
+        return pd.DataFrame(out, columns=["bin", "kind", "block", "numbers"])
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         def table(kind: int, keys: np.ndarray, number: type) -> np.ndarray:
@@ -252,8 +257,6 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
 
         words, grams = wanted(block)
         counts, costs = table(_ASKED_WORDS, words, np.int64), table(_ASKED_GRAMS, grams, np.float32)
-        asked = answers[answers["kind"] == _ASKED_WORDS]
-        distinct, total = int(asked["distinct"].sum()), int(asked["total"].sum())  # every bin answers every block
         base = np.log10((counts + 1) / ((total + 1) * (distinct + 1)))
         out = []
         for doc_id, text, held_out in zip(block["doc_id"], block["text"], block["held_out"]):
@@ -266,12 +269,16 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
         return pd.DataFrame(out, columns=names).astype({"doc_id": "Int64"})
 
     learned = docs.select("text", "held_out").mapInPandas(learn, _ITEMS).checkpoint()
-    second = learned.where(F.col("kind") == _GRAMS).groupBy("bin").applyInPandas(second_level, "key bigint, n0 double, n1 double, weighted double")
-    top = _top(second.groupBy("key").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("weighted").alias("weighted")).toPandas())
-    items = learned.unionByName(docs.groupBy("block").applyInPandas(ask, _ITEMS))
-    answers = items.groupBy("bin").applyInPandas(answer, "bin int, kind int, block int, numbers binary, distinct bigint, total bigint")
+    second = spread(learned, "bin", bins).groupBy("bin").applyInPandas(second_level, "key bigint, n0 double, n1 double, weighted double")
+    sums = second.groupBy("key").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), F.sum("weighted").alias("weighted")).toPandas()
+    known = sums[sums["key"] == -1]
+    distinct, total = int(known["n0"].sum()), int(known["n1"].sum())
+    top = _top(sums[sums["key"] != -1])
+    blocks = spread(docs, "block", n_blocks).groupBy("block")
+    items = learned.unionByName(blocks.applyInPandas(ask, _ITEMS))
+    answers = spread(items, "bin", bins).groupBy("bin").applyInPandas(answer, "bin int, kind int, block int, numbers binary")
     schema = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double, bits_per_byte double"
-    return docs.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(score, schema)
+    return blocks.cogroup(spread(answers, "block", n_blocks).groupBy("block")).applyInPandas(score, schema)
 
 
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadflow.llm.common import lower_bytes, mix64, word_hashes
+from dyadflow.llm.common import lower_bytes, mix64, spread, word_hashes
 from dyadflow.llm.components import connected_components
 from dyadflow.session import ensure_checkpoint_dir
 from dyadflow.sources.tables import read_table
@@ -157,7 +157,7 @@ def _pairs(docs: DataFrame, n: int, percent: int, bins: int) -> DataFrame:
         return pd.DataFrame({"a": both[:, 0], "b": both[:, 1]})
 
     rows = docs.select("text").mapInPandas(sign, "bin int, paired boolean, keys binary, nodes binary")
-    return rows.groupBy("bin").applyInPandas(meet, "a bigint, b bigint").distinct()
+    return spread(rows, "bin", bins).groupBy("bin").applyInPandas(meet, "a bigint, b bigint").distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
