@@ -36,6 +36,7 @@ QUERIES = {
     "distinct_targets_exact": archive.distinct_targets_exact,
     "distinct_targets_approx": archive.distinct_targets_approx,
     "frequent_codes": archive.frequent_codes,
+    "code_histogram_explicit": archive.code_histogram,
     "geo_grid_counts": archive.geo_grid_counts,
     "event_text_word_count": archive.event_text_word_count,
     "duplicate_deliveries_by_file": archive.duplicate_deliveries_by_file,

@@ -10,6 +10,9 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -94,13 +97,12 @@ def publish_counts(spark: SparkSession, counts: DataFrame, path: str, mode: str
 
 
 class CountsStore:
-    """Monthly counts kept as a log of per-delivery deltas plus the files each applied.
+    """Monthly counts kept as a log of attempts to apply deliveries.
 
-    Applying a delivery skips files already applied by another delivery,
-    writes its counts under ``deltas/delivery=<id>`` and then its file list
-    under ``files/delivery=<id>``; rerunning a delivery id overwrites its own
-    entries, so a rerun or a restart after a crash changes nothing.  The
-    table is the sum of all deltas per key.
+    Applying a delivery skips files already applied by another one.  Its counts
+    go to a new folder under ``deltas``; the list of its files, written last under
+    ``files``, is what makes them count.  So a stop at any point leaves the table
+    as it was, and the newest listed attempt of a delivery replaces earlier ones.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -115,18 +117,29 @@ class CountsStore:
                 return None
             raise
 
+    def _applied(self) -> DataFrame | None:
+        """Files of each delivery's newest attempt."""
+        files = self._read("files")
+        if files is None:
+            return None
+        newest = files.groupBy("delivery").agg(F.max("attempt").alias("attempt"))
+        return files.join(newest, ["delivery", "attempt"], "left_semi")
+
     def apply(self, lines: DataFrame, delivery: str, count_fn) -> None:
         """Count the not-yet-applied files of ``lines`` with ``count_fn`` and add them."""
-        applied = self._read("files")
+        applied = self._applied()
         fresh = lines
         if applied is not None:
             done = applied.where(F.col("delivery") != delivery).select("file_name").distinct()
             fresh = lines.join(done, "file_name", "left_anti")
-        count_fn(fresh).write.mode("overwrite").parquet(f"{self.path}/deltas/delivery={delivery}")
-        fresh.select("file_name").distinct().write.mode("overwrite").parquet(f"{self.path}/files/delivery={delivery}")
+        # names ascend with time; the letter keeps them text when read back
+        attempt = f"a{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        count_fn(fresh).write.parquet(f"{self.path}/deltas/attempt={attempt}")
+        fresh.select(F.lit(delivery).alias("delivery"), "file_name").distinct().write.parquet(f"{self.path}/files/attempt={attempt}")
 
     def table(self) -> DataFrame:
-        deltas = self._read("deltas")
+        counted = self._applied().select("attempt").distinct()
+        deltas = self._read("deltas").join(counted, "attempt", "left_semi")
         return deltas.groupBy(*COUNT_KEYS).agg(F.sum("event_count").cast("long").alias("event_count"))
 
 

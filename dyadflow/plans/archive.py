@@ -7,6 +7,8 @@ query needs through that shuffle.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from dyadflow.sources.tables import read_table
 
 PIVOT_YEARS = list(range(1995, 2005))
 
+CODE_COUNT_EDGES = (1, 2, 5, 10, 100, 1000, 10_000, 100_000, 1_000_000_000_000)
+
 
 def archive(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "coded_events")
@@ -263,18 +267,25 @@ def distinct_targets_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def frequent_codes(spark: SparkSession, base_dir: str, support: float = 0.01) -> DataFrame:
-    """Codes in at least ``support`` of delivered rows, with their exact share.
+    """Codes in at least ``support`` of delivered rows, with their exact share."""
+    counts = archive(spark, base_dir).groupBy("cameo_code").agg(F.count(F.lit(1)).alias("n"))
+    # one row per code, so the total over all codes is a short sum
+    share = F.col("n") / F.sum("n").over(Window.partitionBy())
+    return counts.select("cameo_code", share.alias("share")).where(F.col("share") >= support)
+
 
-    ``freqItems`` finds a bounded candidate set in one pass (false positives
-    allowed); an exact recount of just those candidates then gives shares.
+def code_histogram(spark: SparkSession, base_dir: str, edges: tuple[int, ...] = CODE_COUNT_EDGES) -> DataFrame:
+    """Number of codes by how many current events they have, in buckets with the given edges.
+
+    A bucket holds counts from its lower edge up to, not including, its upper
+    edge; the last one also holds its upper edge.  Empty buckets are kept.
     """
-    ev = archive(spark, base_dir).select("cameo_code")
-    candidates = ev.freqItems(["cameo_code"], support).select(F.explode("cameo_code_freqItems").alias("cameo_code"))
-    total = ev.agg(F.count(F.lit(1))).scalar()
-    counted = ev.join(F.broadcast(candidates), "cameo_code", "left_semi").groupBy("cameo_code").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    return counted.select("cameo_code", (F.col("n") / total).alias("share")).where(F.col("share") >= support)
+    if len(edges) < 2 or any(a >= b for a, b in pairwise(edges)):
+        raise ValueError("edges must be two or more numbers in ascending order")
+    per_code = current(spark, base_dir, ["event_id", "cameo_code"]).groupBy("cameo_code").agg(F.count(F.lit(1)).alias("n"))
+    inside = lambda a, b: (F.col("n") >= a) & ((F.col("n") < b) | F.lit(b == edges[-1]) & (F.col("n") == b))
+    buckets = [F.struct(F.lit(a).cast("long").alias("lower"), F.lit(b).cast("long").alias("upper"), F.count_if(inside(a, b)).alias("codes")) for a, b in pairwise(edges)]
+    return per_code.agg(F.array(*buckets).alias("b")).select(F.inline("b"))
 
 
 def geo_grid_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -543,3 +554,9 @@ SELECT source, target,
        coalesce(list({{'month': month, 'event_count': n}} ORDER BY month) FILTER (WHERE side = 'feed'), []) AS feed,
        coalesce(list({{'month': month, 'event_count': n}} ORDER BY month) FILTER (WHERE side = 'archive'), []) AS archive
 FROM b GROUP BY source, target"""
+
+CODE_HISTOGRAM_SQL = f"""WITH c AS (
+    SELECT count(*) AS n FROM (SELECT cameo_code FROM coded_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY ingested_at DESC) = 1)
+    GROUP BY cameo_code),
+e AS (SELECT unnest({list(CODE_COUNT_EDGES[:-1])}) AS lower, unnest({list(CODE_COUNT_EDGES[1:])}) AS upper)
+SELECT lower, upper, (SELECT count(*) FROM c WHERE n >= lower AND (n < upper OR n = upper AND upper = {CODE_COUNT_EDGES[-1]})) AS codes FROM e"""

@@ -37,6 +37,10 @@ def conflict_score_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.select("positives", "negatives", F.lit(roc).alias("auc_roc"), F.lit(pr).alias("auc_pr"))
 
 
+# Scores are decimal numbers: binary ones would break ties by rounding.
+EXACT = "decimal(18, 6)"
+
+
 def predicted_roots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events with their actual root and the root whose score is nearest the intensity."""
     root_scores = (
@@ -53,7 +57,7 @@ def predicted_roots(spark: SparkSession, base_dir: str) -> DataFrame:
     # the least (distance, root) pair, so ties go to the smaller root.
     ev = ev.withColumn("root_scores", root_scores)
     nearest = F.array_min(
-        F.transform("root_scores", lambda r: F.struct(F.abs(r["score"] - F.col("intensity")).alias("d"), r["root"].alias("root")))
+        F.transform("root_scores", lambda r: F.struct(F.abs(r["score"].cast(EXACT) - F.col("intensity").cast(EXACT)).alias("d"), r["root"].alias("root")))
     )
     return ev.withColumn("predicted", nearest["root"]).drop("root_scores")
 
@@ -156,7 +160,7 @@ rs AS (SELECT code AS root, TRY_CAST(value AS DOUBLE) AS score FROM lookups
        WHERE lookup = 'score' AND code IN ({COMPUTED_ROOTS}) AND TRY_CAST(value AS DOUBLE) IS NOT NULL),
 ev AS (SELECT event_id, substr(cameo_code, 1, 2) AS actual, intensity FROM cur
        WHERE intensity IS NOT NULL AND substr(cameo_code, 1, 2) IN ({COMPUTED_ROOTS})),
-pr AS (SELECT ev.event_id, ev.actual, min({{'d': abs(rs.score - ev.intensity), 'root': rs.root}}).root AS predicted
+pr AS (SELECT ev.event_id, ev.actual, min({{'d': abs(CAST(rs.score AS DECIMAL(18, 6)) - CAST(ev.intensity AS DECIMAL(18, 6))), 'root': rs.root}}).root AS predicted
        FROM ev, rs GROUP BY ev.event_id, ev.actual),
 roots AS (SELECT actual AS root FROM pr UNION SELECT predicted FROM pr),
 per AS (

@@ -33,6 +33,9 @@ CONFLICT_ROOTS = [str(r) for r in range(14, 21)]
 
 EMPTY_CATEGORY = "(empty)"
 
+# CountVectorizer drops the rarest terms beyond its vocabulary size; no term is to be dropped.
+EVERY_TERM = 2**31 - 1
+
 
 def _category(c: str) -> F.Column:
     """A category value safe for indexed feature metadata: '' becomes '(empty)'."""
@@ -57,7 +60,7 @@ def root_text_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predict an event's root (01-20) from the words of its coded sentence (naive Bayes)."""
     ev = _texts(spark, base_dir, ["cameo_code"]).withColumn("actual", event_root("cameo_code")).where(F.col("actual").isin(KNOWN_ROOTS))
     label = StringIndexer(inputCol="actual", outputCol="label")
-    words = CountVectorizer(inputCol="words", outputCol="features", minDF=2.0)
+    words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=EVERY_TERM)
     nb = NaiveBayes(smoothing=1.0, modelType="multinomial")
     model = Pipeline(stages=[label, words, nb]).fit(ev.where(~_is_test()))
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
@@ -69,7 +72,7 @@ def conflict_text_logistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that an event is conflictual (intensity < 0) from its sentence words."""
     ev = _texts(spark, base_dir, ["intensity"]).where(F.col("intensity").isNotNull())
     ev = ev.withColumn("label", (F.col("intensity") < 0).cast("double"))
-    words = CountVectorizer(inputCol="words", outputCol="features", minDF=2.0)
+    words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=EVERY_TERM)
     lr = LogisticRegression(regParam=0.01, maxIter=100)
     model = Pipeline(stages=[words, lr]).fit(ev.where(~_is_test()))
     scored = model.transform(ev.where(_is_test()))
@@ -123,8 +126,9 @@ def intensity_regression(spark: SparkSession, base_dir: str) -> DataFrame:
 def intensity_isotonic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best non-decreasing fit of intensity as a function of the looked-up score."""
     pairs = scored_intensity(spark, base_dir).select("score", "intensity")
-    model = IsotonicRegression(featuresCol="score", labelCol="intensity", isotonic=True).fit(pairs)
-    per_score = pairs.groupBy("score").agg(F.count(F.lit(1)).alias("n"))
+    # the fit depends on each score's mean and weight only, so one row per score is enough
+    per_score = pairs.groupBy("score").agg(F.count(F.lit(1)).alias("n"), F.avg("intensity").alias("intensity"), F.count(F.lit(1)).cast("double").alias("weight"))
+    model = IsotonicRegression(featuresCol="score", labelCol="intensity", weightCol="weight", isotonic=True).fit(per_score)
     return model.transform(per_score).select("score", "n", F.col("prediction").alias("fitted"))
 
 
@@ -136,7 +140,7 @@ def model_tuning(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     ev = _texts(spark, base_dir, ["cameo_code"]).withColumn("actual", event_root("cameo_code")).where(F.col("actual").isin(KNOWN_ROOTS))
     label = StringIndexer(inputCol="actual", outputCol="label")
-    words = CountVectorizer(inputCol="words", outputCol="features")
+    words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=EVERY_TERM)
     nb = NaiveBayes(modelType="multinomial")
     grid = ParamGridBuilder().addGrid(nb.smoothing, [0.3, 1.0]).addGrid(words.minDF, [1.0, 3.0]).build()
     cv = CrossValidator(
@@ -338,10 +342,10 @@ def conflict_model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = data.where(~_is_test()), data.where(_is_test())
     width = len(train.first()["features"])
     candidates = {
-        "linear_svm": LinearSVC(maxIter=20, regParam=0.01),
-        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=8, seed=SEED),
-        "feed_forward_network": MultilayerPerceptronClassifier(layers=[width, 8, 2], maxIter=30, seed=SEED),
-        "one_vs_rest_logistic": OneVsRest(classifier=LogisticRegression(maxIter=20, regParam=0.01), parallelism=2),
+        "linear_svm": LinearSVC(maxIter=50, regParam=0.01),
+        "random_forest": RandomForestClassifier(numTrees=40, maxDepth=8, seed=SEED),
+        "feed_forward_network": MultilayerPerceptronClassifier(layers=[width, 16, 2], maxIter=100, seed=SEED),
+        "one_vs_rest_logistic": OneVsRest(classifier=LogisticRegression(maxIter=50, regParam=0.01), parallelism=2),
     }
     auc = BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label")
     acc = MulticlassClassificationEvaluator(metricName="accuracy")

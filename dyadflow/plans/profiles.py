@@ -21,7 +21,7 @@ from dyadflow.plans.archive import country_root_profiles, current
 
 DIMS = len(KNOWN_ROOTS)
 KMEANS_K = 5
-KMEANS_STARTS = 6
+KMEANS_STARTS = 20
 PCA_K = 3
 SVD_K = 5
 SEED = 20240
@@ -167,7 +167,7 @@ def country_kmeans(spark: SparkSession, base_dir: str, k: int = KMEANS_K, starts
         if best is None or cost < best[0]:
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
     centres = best[1]
-    assigned = None
+    assigned = settled = None
     for _ in range(100):
         lit = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
         dists = F.transform(
@@ -187,12 +187,16 @@ def country_kmeans(spark: SparkSession, base_dir: str, k: int = KMEANS_K, starts
         new = [list(c) for c in centres]
         for r in means:
             new[r["cluster"]][r["i"]] = float(r["m"])
-        if assigned is not None and new == centres:
+        # the same members give the same means, whatever the order of summation
+        members = cur.agg(F.bit_xor(F.xxhash64("source", "cluster"))).first()[0]
+        if members == settled:
             cur.unpersist()
             break
         if assigned is not None:
             assigned.unpersist()
-        assigned, centres = cur, new
+        assigned, centres, settled = cur, new, members
+    else:
+        raise RuntimeError("the clusters did not settle")
     table = F.array(*[F.array(*[F.lit(x) for x in c]) for c in centres])
     return assigned.select("source", F.col("cluster").cast("int"), F.element_at(table, F.col("cluster") + 1).alias("centre"))
 

@@ -167,7 +167,7 @@ def chi_square_region_root(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from dyadflow.plans.archive import _regioned_roots
 
-    cells = _regioned_roots(spark, base_dir).groupBy("source_region", "root").agg(F.count(F.lit(1)).alias("o"))
+    cells = _regioned_roots(spark, base_dir).groupBy("source_region", "root").agg(F.count(F.lit(1)).cast("double").alias("o"))
     rows = cells.groupBy("source_region").agg(F.sum("o").alias("r"))
     cols = cells.groupBy("root").agg(F.sum("o").alias("c"))
     full = cells.join(rows, "source_region").join(cols, "root")

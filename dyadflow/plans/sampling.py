@@ -101,9 +101,10 @@ def sector_presence(spark: SparkSession, base_dir: str) -> DataFrame:
 def sector_feature_selection(spark: SparkSession, base_dir: str, top: int = 5) -> DataFrame:
     """The sectors whose presence is most associated with conflict (2x2 Pearson chi-square)."""
     ev = sector_presence(spark, base_dir)
-    totals = ev.agg(F.count(F.lit(1)).alias("n"), F.count_if("label").alias("l"))
+    # products of four counts pass the range of whole numbers on large tables
+    totals = ev.agg(F.count(F.lit(1)).cast("double").alias("n"), F.count_if("label").cast("double").alias("l"))
     per = ev.select("label", F.explode("sectors").alias("sector")).groupBy("sector").agg(
-        F.count(F.lit(1)).alias("k"), F.count_if("label").alias("a")
+        F.count(F.lit(1)).cast("double").alias("k"), F.count_if("label").cast("double").alias("a")
     )
     n, lab = totals.select("n").scalar(), totals.select("l").scalar()
     a = F.col("a")

@@ -115,7 +115,7 @@ def run_actor_sessions(spark: SparkSession, events: DataFrame, out: str, gap_day
     return bounds.join(counts, ["source_actor_id", "sid"]).select(
         "source_actor_id",
         "session_start",
-        (F.col("last") + F.expr(f"INTERVAL {gap_days} DAYS")).alias("session_end"),
+        F.timestamp_micros(F.unix_micros("last") + gap_us).alias("session_end"),
         "events",
     )
 
@@ -210,7 +210,7 @@ def run_event_story_join(spark: SparkSession, events: DataFrame, stories: DataFr
     cond = (
         (F.col("ev_story") == F.col("story_id"))
         & (F.col("ingested_at") >= F.col("published_at"))
-        & (F.col("ingested_at") < F.col("published_at") + F.expr(f"INTERVAL {bound_days} DAYS"))
+        & (F.unix_micros("ingested_at") < F.unix_micros("published_at") + bound_days * MICROS_PER_DAY)
     )
     joined = ev.join(st, cond).select(
         "event_id",

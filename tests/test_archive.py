@@ -31,6 +31,7 @@ CASES = [
     (plans.duplicate_deliveries_by_file, plans.DUPLICATE_DELIVERIES_BY_FILE_SQL),
     (plans.country_root_profiles, plans.COUNTRY_ROOT_PROFILES_SQL),
     (plans.frequent_codes, plans.FREQUENT_CODES_SQL),
+    (plans.code_histogram, plans.CODE_HISTOGRAM_SQL),
     (plans.feed_archive_reconciliation, plans.FEED_ARCHIVE_RECONCILIATION_SQL),
     (plans.dyad_cogroup_lists, plans.DYAD_COGROUP_LISTS_SQL),
 ]
@@ -51,3 +52,22 @@ def test_distinct_targets_approx_within_error(spark, small_dir):
     close = sum(abs(approx[s] - exact[s]) <= 0.05 * exact[s] for s in positive)
     assert close >= 0.95 * len(positive)
     assert all(approx[s] >= 1 for s in positive)
+
+
+@pytest.mark.parametrize("edges", [(1,), (1, 1), (5, 2)])
+def test_code_histogram_refuses_wrong_edges(spark, tiny_dir, edges):
+    with pytest.raises(ValueError, match="edges"):
+        plans.code_histogram(spark, tiny_dir, edges)
+
+
+def test_cuts_do_not_follow_the_session_time_zone(spark, tiny_dir):
+    from dyadflow.plans import publish, streams
+
+    queries = (streams.stream_actor_sessions, streams.stream_event_story_join, publish.archive_schema_merge)
+    digest = lambda query: query(spark, tiny_dir).selectExpr("count(1)", "bit_xor(xxhash64(*))").first()
+    before = [digest(q) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert [digest(q) for q in queries] == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

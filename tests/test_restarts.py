@@ -40,10 +40,10 @@ def test_counts_store_resumes_after_a_stop_mid_merge(spark, small_dir):
     path = os.path.join(tempfile.mkdtemp(prefix="store-stop-"), "store")
     store = CountsStore(spark, path)
     store.apply(lines.where(first), "1", _count)
-    # A stop after the second delivery's counts were written but before its
-    # file list was recorded: the rerun of the same delivery redoes both.
-    _count(lines.where(~first)).write.parquet(f"{path}/deltas/delivery=2")
-    store.apply(lines.where(~first), "2", _count)
+    # A stop after the second delivery's counts were written but before its file
+    # list was: they don't count, whether the files come again under its id or another.
+    _count(lines.where(~first)).write.parquet(f"{path}/deltas/attempt=a0-stopped")
+    store.apply(lines.where(~first), "b", _count)
     assert_same(store.table(), duck(small_dir), FEED_MONTHLY_COUNTS_SQL)
     before = rows_of_spark(store.table())
     store.apply(lines, "3", _count)
