@@ -4,8 +4,8 @@ Two documents link when their sets of n-grams have a Jaccard similarity of at
 least a threshold; groups are what links connect.  The join is exact:
 
 1. Sets are put into bands of similar size.  Linked sets differ in so few
-   n-grams that, with the values of a band dealt out to one part more than that,
-   some part is equal in both.  Sets with an equal part are paired with the
+   n-grams that, with the values of a band dealt out to a few parts more than that,
+   some part with values is equal in both.  Sets with an equal part are paired with the
    smallest of them only.
 2. Pairs are checked: the bits in which two hashed bitmaps differ bound the
    overlap from above, and sorted arrays are intersected where it may suffice.
@@ -16,6 +16,7 @@ least a threshold; groups are what links connect.  The join is exact:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
@@ -62,9 +63,16 @@ def bands(percent: int, longest: int) -> np.ndarray:
     return np.array(firsts)
 
 
-def _parts(percent: int, largest: int) -> int:
-    # linked sets of up to ``largest`` values differ in at most one value less than this
-    return 2 * largest * (100 - percent) // (100 + percent) + 1
+def _parts(percent: int, largest: int) -> tuple[int, int]:
+    """Number of parts for sets of up to ``largest`` values, and how many may be empty in a set.
+
+    Linked sets differ in less than ``apart`` values, so they agree in more parts
+    than may be empty, and in one with values.
+    """
+    apart = 2 * largest * (100 - percent) // (100 + percent) + 1
+    expected = apart * math.exp(-largest / apart)
+    empty = int(expected + 4 * math.sqrt(expected)) + 1
+    return apart + empty, empty
 
 
 def signatures(values: np.ndarray, percent: int) -> np.ndarray:
@@ -74,10 +82,13 @@ def signatures(values: np.ndarray, percent: int) -> np.ndarray:
     sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(values), dtype=np.uint64)))
     out = []
     for band in (own, own + 1):
-        n = _parts(percent, int(edges[band + 1]) - 1)
+        n, spare = _parts(percent, int(edges[band + 1]) - 1)
         cuts = (np.arange(1, n, dtype=np.float64) * (2.0**64 / n)).astype(np.uint64)
         at = np.concatenate(([0], np.searchsorted(values, cuts), [len(values)]))
-        out.append(mix64(sums[at[1:]] - sums[at[:-1]] + mix64(np.arange(n, dtype=np.uint64) + np.uint64(band << 32))))
+        keys = mix64(sums[at[1:]] - sums[at[:-1]] + mix64(np.arange(n, dtype=np.uint64) + np.uint64(band << 32)))
+        filled = at[1:] > at[:-1]
+        # only a set with more empty parts than that can agree with another in empty ones alone
+        out.append(keys[filled] if n - np.count_nonzero(filled) <= spare else keys)
     return np.concatenate(out)
 
 
@@ -247,9 +258,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     def same_set(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:  # a doc_id may have several texts
-            yield batch[[set_id(shingles(t, shingle_words)) == node for t, node in zip(batch["text"], batch["node"])]]
+            yield batch[[set_id(shingles(t, shingle_words)) == node for t, node in zip(batch["text"], batch["node"])]].drop_duplicates("node")
 
-    texts = docs.where("text is not null").join(chosen, "doc_id").select("node", "text").mapInPandas(same_set, "node bigint, text string").dropDuplicates(["node"]).checkpoint()
+    texts = docs.where("text is not null").join(chosen, "doc_id").select("node", "text").mapInPandas(same_set, "node bigint, text string").checkpoint()
     links = _links(pairs, texts, shingle_words, percent).checkpoint()
     groups = connected_components(links)
     # paired sets that a check has left in different groups
