@@ -171,6 +171,20 @@ def _pairs(docs: DataFrame, n: int, percent: int, bins: int) -> DataFrame:
     return spread(rows, "bin", bins).groupBy("bin").applyInPandas(meet, "a bigint, b bigint").distinct()
 
 
+def _possible(pairs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """The pairs that sizes and bitmaps allow to link, so that few texts have to travel."""
+
+    def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch[c]), np.uint64).reshape(-1, 8) for c in ("bits_a", "bits_b"))
+            apart = np.bitwise_count(one ^ two).sum(axis=1, dtype=np.int64)
+            yield batch.loc[_may_link(apart, batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), percent), ["a", "b"]]
+
+    sets = named.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("bits").alias("bits"))
+    side = lambda x: sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(bound, "a bigint, b bigint")
+
+
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs whose texts link."""
 
@@ -244,10 +258,10 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         for batch in batches:
             sets = [shingles(t, shingle_words) for t in batch["text"]]
             nodes = pd.array([set_id(s) if len(s) else None for s in sets], "Int64")
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "node": nodes})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "node": nodes, "bits": [bitmap(s, 8).tobytes() for s in sets]})
 
     docs = docs.select("doc_id", "text")
-    named = docs.mapInPandas(name, "doc_id bigint, n_shingles bigint, node bigint").checkpoint()
+    named = docs.mapInPandas(name, "doc_id bigint, n_shingles bigint, node bigint, bits binary").checkpoint()
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
     bins = max(1, round(total * 4 * (100 - percent) / (100 + percent) / _BATCH))
     pairs = _pairs(docs, shingle_words, percent, bins).checkpoint()
@@ -261,7 +275,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             yield batch[[set_id(shingles(t, shingle_words)) == node for t, node in zip(batch["text"], batch["node"])]].drop_duplicates("node")
 
     texts = docs.where("text is not null").join(chosen, "doc_id").select("node", "text").mapInPandas(same_set, "node bigint, text string").checkpoint()
-    links = _links(pairs, texts, shingle_words, percent).checkpoint()
+    links = _links(_possible(pairs, named, percent), texts, shingle_words, percent).checkpoint()
     groups = connected_components(links)
     # paired sets that a check has left in different groups
     root = F.coalesce("root", "node").alias("root")
