@@ -4,6 +4,7 @@ documents, and range partitions whose rows know the row that follows them."""
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 9, 10, 11, 12, 13]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+_BASE = 0x9E3779B97F4A7C15
+#: Bytes of text hashed at a time, unless a word is longer.
+_STRETCH = 1 << 16
 
 
 def mix64(x: np.ndarray) -> np.ndarray:
@@ -27,6 +31,9 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+_LETTERS = mix64(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+
+
 def lower_bytes(text: str | None) -> np.ndarray:
     """The UTF-8 bytes of a text with A-Z in lower case; none for a null text."""
     return _LOWER[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)]
@@ -41,17 +48,32 @@ def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash's base and of its inverse, modulo 2**64."""
+    return tuple(np.cumprod(np.array([1] + [x] * (n - 1), np.uint64)) for x in (_BASE, pow(_BASE, -1, 1 << 64)))
+
+
 def word_hashes(data: np.ndarray, bounds: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
-    """One 64-bit hash per word, equal for equal words in any process."""
+    """One 64-bit hash per word, equal for equal words in any process.
+
+    A word is a polynomial in its letters; sums over a stretch of text give those
+    of all its words at once.
+    """
     starts, ends = bounds or word_bounds(data)
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    first = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum()), dtype=np.int64) - np.repeat(first, lengths)
-    letters = data[place + np.repeat(starts, lengths)].astype(np.uint64)
-    parts = mix64(letters + (place.astype(np.uint64) << np.uint64(8)) + np.uint64(0x9E3779B97F4A7C15))
-    return mix64(np.add.reduceat(parts, first) + lengths.astype(np.uint64))
+    out = np.zeros(len(starts), np.uint64)
+    first = 0
+    while first < len(starts):
+        low = int(starts[first])
+        past = max(first + 1, int(np.searchsorted(ends, low + _STRETCH, side="right")))
+        high = int(ends[past - 1])
+        powers, inverse = _powers(1 << max(16, (high - low - 1).bit_length()))
+        sums = np.zeros(high - low + 1, np.uint64)
+        np.cumsum(_LETTERS[data[low:high]] * powers[: high - low], out=sums[1:])
+        a, b = starts[first:past] - low, ends[first:past] - low
+        out[first:past] = mix64((sums[b] - sums[a]) * inverse[a] + (b - a).astype(np.uint64))
+        first = past
+    return out
 
 
 def block_of(doc_id: Column, rows: int, per_block: int) -> Column:

@@ -3,10 +3,9 @@
 Two documents link when their sets of n-grams have a Jaccard similarity of at
 least a threshold; groups are what links connect.  The join is exact:
 
-1. Sets are put into bands of similar size.  Linked sets differ in so few
-   n-grams that, with the values of a band dealt out to a few parts more than that,
-   some part with values is equal in both.  Sets with an equal part are paired with the
-   smallest of them only.
+1. All n-grams are ordered from rare to common.  Linked sets share one of the
+   few rarest that each has, so sets are paired by these, each with the smallest
+   of them only.
 2. Pairs are checked: the bits in which two hashed bitmaps differ bound the
    overlap from above, and sorted arrays are intersected where it may suffice.
 3. If such a check leaves a cluster of paired sets in several groups, tiles of its
@@ -16,7 +15,7 @@ least a threshold; groups are what links connect.  The join is exact:
 
 from __future__ import annotations
 
-import math
+import zlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
@@ -31,8 +30,12 @@ from dyadflow.llm.components import connected_components
 from dyadflow.session import ensure_checkpoint_dir
 from dyadflow.sources.tables import read_table
 
-#: Signatures that a worker sorts at a time, and that one bin holds, about.
+#: N-grams that a worker counts, or pairs sets by, at a time; one bin holds about as many.
 _BATCH = 1_000_000
+#: N-grams are counted in so many cells; the counts only order them, so shared cells lose no link.
+_CELLS = 1 << 24
+#: Parts of the cells that are summed in one task each.
+_CELL_PARTS = 32
 #: Sets on each side of a tile.
 _TILE = 1000
 
@@ -63,33 +66,18 @@ def bands(percent: int, longest: int) -> np.ndarray:
     return np.array(firsts)
 
 
-def _parts(percent: int, largest: int) -> tuple[int, int]:
-    """Number of parts for sets of up to ``largest`` values, and how many may be empty in a set.
+def _cell(values: np.ndarray) -> np.ndarray:
+    return (values % np.uint64(_CELLS)).astype(np.int64)
 
-    Linked sets differ in less than ``apart`` values, so they agree in more parts
-    than may be empty, and in one with values.
+
+def rarest(values: np.ndarray, commonness: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest values of a sorted set, as many as any set that links with it must share one of.
+
+    ``commonness`` has a figure for each cell.  A linked set has at least
+    ``percent`` / 100 of the values, so it can lack all but one of those returned.
     """
-    apart = 2 * largest * (100 - percent) // (100 + percent) + 1
-    expected = apart * math.exp(-largest / apart)
-    empty = int(expected + 4 * math.sqrt(expected)) + 1
-    return apart + empty, empty
-
-
-def signatures(values: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, for its own band and for the next."""
-    edges = bands(percent, 1 << (2 * len(values)).bit_length())
-    own = int(np.searchsorted(edges, len(values), side="right")) - 1
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix64(values), dtype=np.uint64)))
-    out = []
-    for band in (own, own + 1):
-        n, spare = _parts(percent, int(edges[band + 1]) - 1)
-        cuts = (np.arange(1, n, dtype=np.float64) * (2.0**64 / n)).astype(np.uint64)
-        at = np.concatenate(([0], np.searchsorted(values, cuts), [len(values)]))
-        keys = mix64(sums[at[1:]] - sums[at[:-1]] + mix64(np.arange(n, dtype=np.uint64) + np.uint64(band << 32)))
-        filled = at[1:] > at[:-1]
-        # only a set with more empty parts than that can agree with another in empty ones alone
-        out.append(keys[filled] if n - np.count_nonzero(filled) <= spare else keys)
-    return np.concatenate(out)
+    order = np.argsort(commonness[_cell(values)], kind="stable")
+    return values[order[: len(values) - -(-len(values) * percent // 100) + 1]]
 
 
 def bitmap(values: np.ndarray, words: int) -> np.ndarray:
@@ -102,6 +90,16 @@ def bitmap(values: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(odd).view(np.uint64)
 
 
+def bitmap_words(size: np.ndarray | int) -> np.ndarray | int:
+    """64-bit words in the bitmap of a set: a power of two with two to four bits a value."""
+    return 1 << np.maximum(0, np.ceil(np.log2(np.maximum(size, 1) / 32))).astype(np.int64)
+
+
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap as if made with ``words`` words, a smaller power of two."""
+    return np.bitwise_xor.reduce(bits.reshape(-1, words), axis=0)
+
+
 def _may_link(apart: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | bool:
     """Whether sets of sizes a and b that differ in at least ``apart`` values can still link."""
     # 2 * overlap = a + b - difference, and a link needs 100 * overlap >= percent * (a + b - overlap)
@@ -109,14 +107,9 @@ def _may_link(apart: np.ndarray | int, a: np.ndarray | int, b: np.ndarray | int,
 
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Exact check of two sorted sets, after the bound that bitmaps give."""
-    if not len(a) or not len(b) or not _may_link(abs(len(a) - len(b)), len(a), len(b), percent):
-        return False
-    words = 1 << max(0, (len(a) // 64).bit_length())
-    if not _may_link(int(np.bitwise_count(bitmap(a, words) ^ bitmap(b, words)).sum()), len(a), len(b), percent):
-        return False
+    """Exact check of two sorted sets."""
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= percent * (len(a) + len(b) - both)
+    return bool(both) and 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -129,11 +122,68 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return keys[first], nodes[first], centre[other], nodes[other]
 
 
-def _pairs(docs: DataFrame, n: int, percent: int, bins: int) -> DataFrame:
-    """Pairs a, b of sets that share a part, each set with the smallest that has the part."""
+def _describe(docs: DataFrame, n: int) -> DataFrame:
+    """Each document's set by name, size and bitmap; and, with a ``part``, counts of n-grams in a part of the cells."""
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts, waiting, size = np.zeros(_CELLS, np.uint8), [], 0
+
+        def add() -> None:
+            # up to 255 of a task's texts count
+            cells, found = np.unique(np.concatenate(waiting), return_counts=True)
+            counts[cells] = np.minimum(255, counts[cells] + found)
+            waiting.clear()
+
+        for batch in batches:
+            sizes, nodes, bits = [], [], []
+            for text in batch["text"]:
+                values = shingles(text, n)
+                some = len(values) > 0
+                sizes.append(len(values))
+                nodes.append(set_id(values) if some else None)
+                bits.append(bitmap(values, int(bitmap_words(len(values)))).tobytes() if some else None)
+                if some:
+                    waiting.append(_cell(values))
+                    size += len(values)
+                if size >= _BATCH:
+                    add()
+                    size = 0
+            none = pd.array([None] * len(batch), "Int32")
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "node": pd.array(nodes, "Int64"), "bits": bits, "part": none})
+        if waiting:
+            add()
+        none = pd.array([None], "Int64")
+        for i, some in enumerate(np.split(counts, _CELL_PARTS)):
+            if some.any():
+                yield pd.DataFrame({"doc_id": none, "n_shingles": [0], "node": none, "bits": [zlib.compress(some.tobytes(), 1)], "part": [i]})
+
+    return docs.mapInPandas(describe, "doc_id bigint, n_shingles bigint, node bigint, bits binary, part int")
+
+
+def _commonness(counts: DataFrame) -> np.ndarray:
+    """A byte for each cell that grows with the logarithm of its count; ``counts`` has part and bits."""
+    width = _CELLS // _CELL_PARTS
+
+    def add(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(width, np.int64)
+        for batch in batches:
+            for packed in batch["bits"]:
+                total += np.frombuffer(zlib.decompress(packed), np.uint8)
+        level = np.minimum(255, np.round(8 * np.log2(total + 1))).astype(np.uint8)
+        yield pd.DataFrame({"part": [key[0]], "level": [level.tobytes()]})
+
+    out = np.zeros(_CELLS, np.uint8)
+    for part, level in counts.groupBy("part").applyInPandas(add, "part int, level binary").collect():
+        out[part * width : (part + 1) * width] = np.frombuffer(level, np.uint8)
+    return out
+
+
+def _pairs(docs: DataFrame, n: int, percent: int, commonness: np.ndarray, bins: int) -> DataFrame:
+    """Pairs a, b of sets that share one of their rarest n-grams, each set with the smallest that has it."""
+    shared = docs.sparkSession.sparkContext.broadcast(commonness)
 
     def packed(keys: np.ndarray, nodes: np.ndarray) -> Iterator[pd.DataFrame]:
-        # a worker pairs what it has seen itself, so a common part leaves it once
+        # a worker pairs what it has seen itself, so a common n-gram leaves it once
         keys, nodes, a, b = _stars(keys, nodes)
         both = np.unique(np.stack((a, b), axis=1), axis=0)
         where = (keys >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)
@@ -151,7 +201,7 @@ def _pairs(docs: DataFrame, n: int, percent: int, bins: int) -> DataFrame:
                 if not len(values) or (node := set_id(values)) in seen:
                     continue
                 seen.add(node)
-                keys.append(signatures(values, percent))
+                keys.append(rarest(values, shared.value, percent))
                 nodes.append(np.full(len(keys[-1]), node, np.int64))
                 size += len(keys[-1])
                 if size >= _BATCH:
@@ -171,18 +221,21 @@ def _pairs(docs: DataFrame, n: int, percent: int, bins: int) -> DataFrame:
     return spread(rows, "bin", bins).groupBy("bin").applyInPandas(meet, "a bigint, b bigint").distinct()
 
 
-def _possible(pairs: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that sizes and bitmaps allow to link, so that few texts have to travel."""
 
     def bound(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            one, two = (np.frombuffer(b"".join(batch[c]), np.uint64).reshape(-1, 8) for c in ("bits_a", "bits_b"))
-            apart = np.bitwise_count(one ^ two).sum(axis=1, dtype=np.int64)
-            yield batch.loc[_may_link(apart, batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), percent), ["a", "b"]]
+            good = []
+            for size_a, size_b, bits_a, bits_b in zip(batch["size_a"], batch["size_b"], batch["bits_a"], batch["bits_b"]):
+                one, two = np.frombuffer(bits_a, np.uint64), np.frombuffer(bits_b, np.uint64)
+                words = min(len(one), len(two))
+                good.append(bool(_may_link(int(np.bitwise_count(folded(one, words) ^ folded(two, words)).sum()), size_a, size_b, percent)))
+            yield batch.loc[good, ["a", "b"]]
 
-    sets = named.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("bits").alias("bits"))
     side = lambda x: sets.select(F.col("node").alias(x), F.col("size").alias(f"size_{x}"), F.col("bits").alias(f"bits_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(bound, "a bigint, b bigint")
+    near = F.col("size_a") * 100 >= F.col("size_b") * percent, F.col("size_b") * 100 >= F.col("size_a") * percent
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(near[0] & near[1]).mapInPandas(bound, "a bigint, b bigint")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -202,19 +255,19 @@ def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFram
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInPandas(check, "a bigint, b bigint")
 
 
-def _across(members: DataFrame, n: int, percent: int) -> DataFrame:
+def _across(members: DataFrame, percent: int) -> DataFrame:
     """Pairs within a cluster, of different groups, whose bitmaps allow a link."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for cluster, root, node, text in zip(batch["cluster"], batch["root"], batch["node"], batch["text"]):
-                values = shingles(text, n)
-                edges = bands(percent, 1 << (2 * len(values)).bit_length())
-                own = int(np.searchsorted(edges, len(values), side="right")) - 1
+            for cluster, root, node, size, bits in zip(batch["cluster"], batch["root"], batch["node"], batch["size"], batch["bits"]):
+                edges = bands(percent, 1 << (2 * size).bit_length())
+                own = int(np.searchsorted(edges, size, side="right")) - 1
                 for band in (own, own + 1):
-                    bits = bitmap(values, 1 << max(0, (int(edges[band]) // 64).bit_length()))
-                    rows.append((cluster, band, band == own, root, node, len(values), bits.tobytes()))
+                    # as wide as the smallest set of the band below has it
+                    words = int(bitmap_words(edges[max(0, band - 1)]))
+                    rows.append((cluster, band, band == own, root, node, size, folded(np.frombuffer(bits, np.uint64), words).tobytes()))
             yield pd.DataFrame(rows, columns=["cluster", "band", "upper", "root", "node", "size", "bits"])
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
@@ -231,7 +284,7 @@ def _across(members: DataFrame, n: int, percent: int) -> DataFrame:
         return pd.DataFrame({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
 
     schema = "cluster bigint, band int, upper boolean, root bigint, node bigint, size bigint, bits binary"
-    rows = members.select("cluster", "root", "node", "text").mapInPandas(describe, schema).checkpoint()
+    rows = members.select("cluster", "root", "node", "size", "bits").mapInPandas(describe, schema).checkpoint()
     counts = rows.groupBy("cluster", "band").agg(F.ceil(F.count(F.lit(1)) / _TILE).cast("int").alias("tiles"))
     dealt = rows.join(counts, ["cluster", "band"]).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
@@ -253,18 +306,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     without a doc_id if no other row has its n-grams.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-
-    def name(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sets = [shingles(t, shingle_words) for t in batch["text"]]
-            nodes = pd.array([set_id(s) if len(s) else None for s in sets], "Int64")
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets], "node": nodes, "bits": [bitmap(s, 8).tobytes() for s in sets]})
-
     docs = docs.select("doc_id", "text")
-    named = docs.mapInPandas(name, "doc_id bigint, n_shingles bigint, node bigint, bits binary").checkpoint()
+    found = _describe(docs, shingle_words).checkpoint()
+    named = found.where("part is null").select("doc_id", "n_shingles", "node")
+    sets = found.where("part is null and node is not null").groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("bits").alias("bits"))
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
-    bins = max(1, round(total * 4 * (100 - percent) / (100 + percent) / _BATCH))
-    pairs = _pairs(docs, shingle_words, percent, bins).checkpoint()
+    bins = max(1, round(total * (100 - percent) / 100 / _BATCH))
+    pairs = _pairs(docs, shingle_words, percent, _commonness(found.where("part is not null").select("part", "bits")), bins).checkpoint()
 
     # one text for each paired set
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -275,7 +323,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             yield batch[[set_id(shingles(t, shingle_words)) == node for t, node in zip(batch["text"], batch["node"])]].drop_duplicates("node")
 
     texts = docs.where("text is not null").join(chosen, "doc_id").select("node", "text").mapInPandas(same_set, "node bigint, text string").checkpoint()
-    links = _links(_possible(pairs, named, percent), texts, shingle_words, percent).checkpoint()
+    links = _links(_possible(pairs, sets, percent), texts, shingle_words, percent).checkpoint()
     groups = connected_components(links)
     # paired sets that a check has left in different groups
     root = F.coalesce("root", "node").alias("root")
@@ -285,8 +333,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     if not open_ones.isEmpty():
         clusters = connected_components(pairs).withColumnRenamed("root", "cluster")
         unsettled = open_ones.join(clusters.withColumnRenamed("node", "a"), "a").select("cluster").distinct()
-        members = clusters.join(unsettled, "cluster").join(rooted, "node").join(texts, "node")
-        more = _links(_across(members, shingle_words, percent).checkpoint(), texts, shingle_words, percent).checkpoint()
+        members = clusters.join(unsettled, "cluster").join(rooted, "node").join(sets, "node")
+        more = _links(_across(members, percent).checkpoint(), texts, shingle_words, percent).checkpoint()
         if not more.isEmpty():
             groups = connected_components(links.unionByName(more))
     placed = named.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).select("doc_id", "n_shingles", "root")

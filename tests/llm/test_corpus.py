@@ -79,6 +79,22 @@ def test_bitmap_difference_is_a_lower_bound():
         a, b = (np.unique(rng.integers(0, 300, 120).astype(np.uint64)) for _ in range(2))
         apart = int(np.bitwise_count(near_duplicates.bitmap(a, 2) ^ near_duplicates.bitmap(b, 2)).sum())
         assert apart <= len(np.setxor1d(a, b))
+        wide = near_duplicates.bitmap(a, 8)
+        assert (near_duplicates.folded(wide, 2) == near_duplicates.bitmap(a, 2)).all()
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_linked_sets_share_one_of_their_rarest_values(percent):
+    rng = np.random.default_rng(2)
+    commonness = rng.integers(0, 3, near_duplicates._CELLS).astype(np.uint8)
+    found = 0
+    for _ in range(500):
+        both, one, two = (rng.integers(0, 1 << 62, int(rng.integers(low, high))) for low, high in ((1, 60), (0, 8), (0, 8)))
+        a, b = (np.unique(np.append(both, more).astype(np.uint64)) for more in (one, two))
+        if near_duplicates.linked(a, b, percent):
+            found += 1
+            assert len(np.intersect1d(*(near_duplicates.rarest(x, commonness, percent) for x in (a, b))))
+    assert found
 
 
 @pytest.mark.parametrize("common", [1, 5000])
