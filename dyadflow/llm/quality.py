@@ -11,9 +11,7 @@ from dyadflow.session import ensure_checkpoint_dir
 from dyadflow.sources.tables import read_table
 
 SYMBOL = "[#*$%&|<>]"
-#: A line is boilerplate if more than this share of a host's documents has it ...
-LINE_SHARE = 0.1
-#: ... and at least so many documents do.
+#: A line is boilerplate if at least so many documents of a host have it, however large the host is.
 LINE_DOCS = 20
 #: A document goes if boilerplate makes up more than this share of its characters.
 DEPLETED = 0.5
@@ -66,7 +64,7 @@ def normal_line(line: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(line), SPACE_RUN, " "))
 
 
-def boilerplate_share(docs: DataFrame, line_share: float = LINE_SHARE, line_docs: int = LINE_DOCS) -> DataFrame:
+def boilerplate_share(docs: DataFrame, line_docs: int = LINE_DOCS) -> DataFrame:
     """Share of each document's line characters that lies in its host's boilerplate.
 
     ``docs`` has doc_id, source (the host) and text.  Returns doc_id, text_hash,
@@ -84,13 +82,10 @@ def boilerplate_share(docs: DataFrame, line_share: float = LINE_SHARE, line_docs
     )
     # a document's equal lines are summed first, so a hot line is met once a document
     per_line = lines.groupBy("doc_id", "text_hash", "host", "line_hash").agg(F.sum("chars").alias("chars")).checkpoint()
-    hosts = named.groupBy("host").agg(F.countDistinct("text_hash").alias("host_docs"))
     frequent = (
         per_line.groupBy("host", "line_hash", "text_hash").agg(F.lit(1).alias("one"))
         .groupBy("host", "line_hash").agg(F.count("one").alias("n_docs"))
         .where(F.col("n_docs") >= line_docs)
-        .join(hosts, "host")
-        .where(F.col("n_docs") > line_share * F.col("host_docs"))
         .select("host", "line_hash", F.lit(True).alias("frequent"))
     )
     gone = F.coalesce("frequent", F.lit(False))
@@ -102,13 +97,13 @@ def boilerplate_share(docs: DataFrame, line_share: float = LINE_SHARE, line_docs
     )
 
 
-def filter_quality(docs: DataFrame, depleted: float = DEPLETED, line_share: float = LINE_SHARE, line_docs: int = LINE_DOCS) -> DataFrame:
+def filter_quality(docs: DataFrame, depleted: float = DEPLETED, line_docs: int = LINE_DOCS) -> DataFrame:
     """Add the repetition signals, ``clean_text`` without boilerplate lines, and ``kept``.
 
     A document is kept if it passes the repetition rules and boilerplate makes up
     at most ``depleted`` of it.  Needs doc_id, source and text; null texts are not kept.
     """
-    shares = boilerplate_share(docs, line_share, line_docs).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
+    shares = boilerplate_share(docs, line_docs).withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
     rows = repetition_signals(docs).withColumn("_text_hash", F.xxhash64("text"))
     joined = rows.join(shares, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
     stays = lambda line: ~F.array_contains(F.col("removed"), F.xxhash64(normal_line(line)))

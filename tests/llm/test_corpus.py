@@ -225,6 +225,15 @@ def test_boilerplate_lines_are_removed(spark):
     assert not got[99]["kept"]
 
 
+def test_boilerplate_of_a_large_host(spark):
+    rng = np.random.default_rng(7)
+    line = lambda i: "\nAll rights reserved" if i < 20 else "\nRead more below" if i < 39 else ""
+    made = [(i, "a", " ".join(rng.choice(WORDS, 30)) + f" {i}{line(i)}") for i in range(1000)]
+    got = by_id(quality.filter_quality(spark.createDataFrame(made, "doc_id bigint, source string, text string")))
+    assert not any("reserved" in r["clean_text"] for r in got.values())
+    assert sum("below" in r["clean_text"] for r in got.values()) == 19
+
+
 def test_license_notices(spark):
     text = "Some text\nThis work is licensed under the GNU General Public License, version 3.\nmore\nReleased under  the MIT license"
     found = licenses.license_notices(spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id bigint, text string")).collect()
