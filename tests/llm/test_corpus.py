@@ -240,6 +240,24 @@ def test_license_notices(spark):
     assert sorted((r["doc_id"], r["line_no"], r["license"]) for r in found) == [(1, 2, "GPL-3.0"), (1, 4, "MIT")]
 
 
+def test_licenses_inside_and_across_lines(spark):
+    full = dict(licenses.NOTICES)
+    mit, gpl = full["MIT"], full["GPL-3.0"]
+    header = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    made = [
+        "intro words\n" + mit.split("\n\n")[0].replace("\n", " "),
+        "intro words\n" + mit.split("\n\n")[0],
+        "intro words\n\n" + header + "\nmore words",
+        "This package is released under the MIT License.",
+        f"My work\n{mit}\nmore words\n" + gpl.replace("GNU", "XYZ", 3),
+        "the terms of the work and of the other works " * 50,
+    ]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(made)), "doc_id bigint, text string")).collect()
+    after = made[4].split("\n").index("more words") + 2
+    assert sorted((r["doc_id"], r["line_no"], r["license"]) for r in found) == [(0, 2, "MIT"), (1, 2, "MIT"), (2, 3, "GPL-3.0"), (3, 1, "MIT"), (4, 2, "MIT"), (4, after, "GPL-3.0")]
+    assert next(r["line"] for r in found if r["doc_id"] == 2) == header
+
+
 def test_damaged_blocks_are_found():
     ids = np.random.default_rng(7).integers(0, 50_000, 5000).astype(np.uint32)
     payload, used, sums = token_files.compress(ids)
