@@ -16,6 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from dyadflow.llm import fingerprints, language, language_model, licenses, mixing, near_duplicates, packing, passages, quality, token_files, tokens
 
 WORDS = ["river", "Stone", "cloud", "lamp", "über", "garden", "the", "of", "seven", "boat", "ñu", "wire"]
@@ -73,6 +74,15 @@ def test_near_duplicates_equal_all_pairs(docs, named, n, percent, monkeypatch):
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    rng = np.random.default_rng(8)
+    a, b, c, d = (" ".join(rng.choice(WORDS, 60)) for _ in range(4))
+    made = [(7, a), (7, a), (None, b), (None, b + " end"), (3, c), (5, c + " end"), (5, d), (9, None), (9, None)]
+    kept = corpus_pipeline.one_of_near_duplicates(spark, spark.createDataFrame(made, "doc_id bigint, text string"), "").collect()
+    assert Counter(r["doc_id"] for r in kept) == {7: 1, None: 1, 3: 1, 5: 1, 9: 2}
+    assert {r["text"] for r in kept if r["doc_id"] in (3, 5)} == {c, d}
+
+
 def test_bitmap_difference_is_a_lower_bound():
     rng = np.random.default_rng(1)
     for _ in range(50):
