@@ -1,6 +1,7 @@
 """Streaming queries over the project tables.
 
-Each query streams its table (all of it, as the files present now), runs
+Each query streams its table (all of it, as the files present now, or in
+order of arrival where the result depends on it), runs
 its job to completion under a fresh folder below the shared folder, and
 returns the job's result.  ``dyadflow.streaming.jobs`` holds the jobs; they
 accept any streaming DataFrame of the same shape, such as a landing folder
@@ -10,23 +11,47 @@ that receives new delivery files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dyadflow.operators.lookups import scores
 from dyadflow.plans.feed import FEED_CLASSIFIED_CTE, load_lookup_tables
 from dyadflow.plans.logs import PARSED_LOG_CTE
 from dyadflow.session import work_path
-from dyadflow.sources.tables import table_path
+from dyadflow.sources.tables import read_table, table_path
 from dyadflow.streaming import jobs
 from dyadflow.streaming.io import parquet_stream
 
 BLOCKED_PUBLISHERS = ["Redline Report", "Pulse Agency"]
 WELCH_GROUPS = ("Daily Lantern", "Coastal Wire")
+# Files that the events are dealt to by arrival: at least so many, of at most about so many rows.
+ARRIVAL_FILES = 12
+ARRIVAL_ROWS = 500_000
 
 
 def _events(spark: SparkSession, base_dir: str) -> DataFrame:
     return parquet_stream(spark, table_path(base_dir, "coded_events"))
 
 
+def arrival_files(spark: SparkSession, base_dir: str) -> str:
+    """Write the events as files in order of ``ingested_at``; returns their folder.
+
+    A file stream takes the oldest file first, so the files are added one after another.
+    """
+    events = read_table(spark, base_dir, "coded_events")
+    parts = max(ARRIVAL_FILES, -(-events.count() // ARRIVAL_ROWS))
+    staged, landing = work_path(spark, "arrivals-staged"), work_path(spark, "arrivals")
+    events.repartitionByRange(parts, "ingested_at").withColumn("_part", F.spark_partition_id()).write.partitionBy("_part").parquet(staged)
+    rows = spark.read.parquet(staged)
+    for part in sorted(r["_part"] for r in rows.select("_part").distinct().collect()):
+        rows.where(F.col("_part") == part).drop("_part").coalesce(1).write.mode("append").parquet(landing)
+    return landing
+
+
+def _events_by_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The events in order of arrival, one file per micro-batch."""
+    return parquet_stream(spark, arrival_files(spark, base_dir), 1)
+
+
 def event_stream_latest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly dyad counts kept current as event revisions stream in."""
     return jobs.run_latest_counts(spark, _events(spark, base_dir), work_path(spark, "latest-counts"))
@@ -64,7 +89,7 @@ def stream_late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def stream_watermark_daily_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily event-date counts in append mode behind a 30-day watermark."""
-    return jobs.run_watermark_daily_counts(spark, _events(spark, base_dir), work_path(spark, "watermark-days"))
+    return jobs.run_watermark_daily_counts(spark, _events_by_arrival(spark, base_dir), work_path(spark, "watermark-days"))
 
 
 def stream_publisher_blocklist(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,7 +136,7 @@ def stream_intensity_regression(spark: SparkSession, base_dir: str) -> DataFrame
 
 def stream_location_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming k-means of event locations with decay; the current centres."""
-    return jobs.run_location_kmeans(spark, parquet_stream(spark, table_path(base_dir, "coded_events"), 1), work_path(spark, "location-kmeans"))
+    return jobs.run_location_kmeans(spark, _events_by_arrival(spark, base_dir), work_path(spark, "location-kmeans"))
 
 
 # DuckDB statements of the final results, over views named like the tables.

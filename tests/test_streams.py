@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,10 +54,37 @@ def test_welch(spark, small_dir):
     assert math.isclose(got["p_value"], student_t_two_sided(want[4], want[5]), rel_tol=1e-9)
 
 
-def test_watermark_counts_are_true_counts(spark, small_dir):
+@pytest.fixture
+def arrivals(spark, small_dir, monkeypatch):
+    """The events as the streams get them: one pandas frame per file, in order."""
+    folder = streams.arrival_files(spark, small_dir)
+    monkeypatch.setattr(streams, "arrival_files", lambda *_: folder)
+    rows = spark.read.parquet(folder).select("event_date", "ingested_at", "latitude", "longitude", F.col("_metadata.file_modification_time").alias("written")).toPandas()
+    files = [file for _, file in rows.groupby("written")]
+    assert len(files) == streams.ARRIVAL_FILES
+    assert all(a["ingested_at"].max() < b["ingested_at"].min() for a, b in zip(files, files[1:]))
+    return files
+
+
+def test_rows_behind_the_watermark_are_dropped(spark, small_dir, arrivals):
+    day = timedelta(days=1)
+    # a batch closes days by the dates of earlier batches; rows of days closed before it are late
+    closed, late, counts, dropped = date.min, date.min, Counter(), 0
+    for file in arrivals:
+        timely = [d for d in file["event_date"] if d + day > late]
+        counts.update(timely)
+        dropped += len(file) - len(timely)
+        late, closed = closed, max(closed, file["event_date"].max() - 30 * day)
     got = {r["window_start"].date(): r["event_count"] for r in streams.stream_watermark_daily_counts(spark, small_dir).collect()}
-    true = dict(duck(small_dir).execute("SELECT event_date, count(*) FROM coded_events GROUP BY 1").fetchall())
-    assert got and all(got[d] == true[d] for d in got)
+    assert dropped > 0
+    assert got == {d: n for d, n in counts.items() if d + day <= closed}
+
+
+def test_location_centres_forget_earlier_batches(spark, small_dir, arrivals):
+    sizes = [len(file.dropna(subset=["latitude", "longitude"])) for file in arrivals]
+    centres = streams.stream_location_kmeans(spark, small_dir).collect()
+    assert len(centres) == 6
+    assert math.isclose(sum(c["weight"] for c in centres), sum(n * 0.9**age for age, n in enumerate(reversed(sizes))), rel_tol=1e-9)
 
 
 def _stage_deliveries(spark, base_dir, folder):
