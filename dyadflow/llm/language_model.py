@@ -257,7 +257,7 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, block_docs: int = BLOCK_DOC
 
         words, grams = wanted(block)
         counts, costs = table(_ASKED_WORDS, words, np.int64), table(_ASKED_GRAMS, grams, np.float32)
-        base = np.log10((counts + 1) / ((total + 1) * (distinct + 1)))
+        base = np.log10((counts + 1) / (total + distinct + 1))
         out = []
         for doc_id, text, held_out in zip(block["doc_id"], block["text"], block["held_out"]):
             own_words, own_grams = text_parts(text, depth)

@@ -15,8 +15,11 @@ import numpy as np
 #: Unicode white space, as tokenizers see it.
 _SPACE = r" \t-\r\x85\xa0  -     　"
 _PIECE = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
-#: Distinct pieces remembered by a worker before it starts afresh.
-_REMEMBERED = 1_500_000
+#: Distinct pieces remembered by a worker, about 40 MB for each 100,000; beyond it, only
+#: the most used quarter stays.
+_REMEMBERED = 250_000
+#: New pieces encoded at a time; the tokenizer's own results take far more memory than their ids.
+_NEW = 10_000
 
 
 class Encoder:
@@ -27,33 +30,39 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._forget()
-
-    def _forget(self) -> None:
         self.index: dict[str, int] = {}
         self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)
+
+    def _forget_rare(self) -> None:
+        keep = np.zeros(len(self.sizes), bool)
+        keep[np.argsort(-self.uses, kind="stable")[: _REMEMBERED // 4]] = True
+        self.index = {p: i for i, p in enumerate(p for p, kept in zip(self.index, keep.tolist()) if kept)}
+        self.ids = self.ids[np.repeat(keep, self.sizes)]
+        self.sizes, self.uses = self.sizes[keep], self.uses[keep] // 2
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids (unsigned 32-bit) of each text, then ``end_id``; a null text is empty."""
         if len(self.index) > _REMEMBERED:
-            self._forget()
+            self._forget_rare()
         pieces = [_PIECE.findall(t) if t else [] for t in texts]
         flat = [p for some in pieces for p in some]
         new = list(dict.fromkeys(p for p in flat if p not in self.index))
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            runs = (new[i : i + _NEW] for i in range(0, len(new), _NEW))
+            found = [np.array(e.ids, np.uint32) for run in runs for e in self.tokenizer.encode_batch_fast(run, add_special_tokens=False)]
             sizes = np.array([len(x) for x in found], np.int64)
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
-            self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(sizes) - sizes))
             self.sizes = np.concatenate((self.sizes, sizes))
-            self.ids = np.concatenate((self.ids, np.array([i for x in found for i in x], np.uint32)))
+            self.uses = np.concatenate((self.uses, np.zeros(len(new), np.int64)))
+            self.ids = np.concatenate((self.ids, *found))
         codes = np.fromiter(map(self.index.get, flat, repeat(0)), np.int64, len(flat))
+        self.uses += np.bincount(codes, minlength=len(self.uses))
+        starts = np.cumsum(self.sizes) - self.sizes
         sizes = self.sizes[codes]
         ends = np.cumsum(sizes)
-        ids = self.ids[np.repeat(self.starts[codes] - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
+        ids = self.ids[np.repeat(starts[codes] - ends + sizes, sizes) + np.arange(int(ends[-1]) if len(ends) else 0)]
         last = np.concatenate((np.zeros(1, np.int64), ends))[np.cumsum([len(p) for p in pieces], dtype=np.int64)]
         end = np.array([end_id], np.uint32)
         return [np.concatenate((ids[a:b], end)) for a, b in zip(np.concatenate((np.zeros(1, np.int64), last[:-1])), last)]

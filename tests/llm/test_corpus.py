@@ -37,7 +37,7 @@ def rows() -> list[tuple]:
     texts = [sentence(int(rng.integers(3, 90))) + "\n" + sentence(8) for _ in range(60)]
     shared = sentence(20)
     texts += [texts[3], texts[3], texts[7].replace("river", "creek", 1), texts[9] + " end", shared + texts[11], texts[12] + shared]
-    texts += [None, "", " \n\t ", "a", "one two", "x" * 49, "y" * 50, "y" * 50, "日本 語 " * 30, "word " * 3000, "12 34 !!"]
+    texts += [None, "", " \n\t ", "a", "one two", "x" * 49, "y" * 50, "y" * 50, "日本 語 " * 30, "word " * 3000, "12 34 !!", "a<|endoftext|>b <|endoftext|>\n<|startoftext|> c"]
     return [(i * 3 if i != 20 else None, t, ("de", "en", None)[i % 3], ("a", "b", None, "é")[i % 4], len(t or ""), 7, "x", None) for i, t in enumerate(texts)]
 
 
@@ -141,7 +141,7 @@ def test_scores_equal_direct_counts_and_beat_byte_frequencies(docs, named):
     counts = Counter(w for i, own in tokens_of.items() if i % 5 for w in own)
     total = sum(counts.values())
     for i, own in tokens_of.items():
-        base = sum(math.log10((counts[w] + 1) / ((total + 1) * (len(counts) + 1))) for w in own)
+        base = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in own)
         assert (got[i]["n_tokens"], got[i]["n_known"], got[i]["train_tokens"]) == (len(own), sum(w in counts for w in own), total)
         assert got[i]["base_score"] == pytest.approx(base)
     # contexts must help on ordinary held-out texts: fewer bits than single bytes take
@@ -151,6 +151,14 @@ def test_scores_equal_direct_counts_and_beat_byte_frequencies(docs, named):
     assert sum(got[i]["score"] for i in plain if i % 5 == 0) > 0.6 * single
 
 
+def test_base_score_of_a_small_table(spark):
+    # four tokens are learned, three of them distinct: a, b, a and the end
+    rows = [(1, "a b a", False), (2, "a c", True)]
+    got = by_id(language_model.score_texts(spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")))
+    assert got[1]["base_score"] == pytest.approx(math.log10(3 / 8 * 2 / 8 * 3 / 8 * 2 / 8))
+    assert got[2]["base_score"] == pytest.approx(math.log10(3 / 8 * 1 / 8 * 2 / 8))
+
+
 def test_byte_chances_sum_to_one():
     # over all bytes that may follow a context, seen or not, the chances are a distribution
     rng = np.random.default_rng(2)
