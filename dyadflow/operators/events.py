@@ -9,28 +9,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from dyadflow.functions.columns import clean_country, month_start
 
 COUNT_KEYS = ["month", "source", "target", "cameo"]
 
 
+#: Types whose values aggregate in place, so that grouping needs no sort.
+FIXED_WIDTH = (NumericType, BooleanType, DateType, TimestampType, TimestampNTZType)
+
+
 def latest_versions(events: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One row per ``event_id``: the row with the greatest ``ingested_at``.
 
     Only ``columns`` (default: all) are carried, so the shuffle moves no
-    more than the caller needs.  ``max_by`` over a struct is a hash
-    aggregate with map-side partial aggregation; ties on ``ingested_at`` are
+    more than the caller needs.  Columns of fixed width are taken by a hash
+    aggregate; with text or lists among them, rows are sorted once after the
+    shuffle and the last of each event stays.  Ties on ``ingested_at`` are
     identical copies, so whichever row wins is the same row.
     """
     cols = list(events.columns if columns is None else columns)
     payload = [c for c in cols if c != "event_id"]
     if not payload:
         return events.select("event_id").distinct()
-    latest = events.groupBy("event_id").agg(F.max_by(F.struct(*payload), "ingested_at").alias("_row"))
-    return latest.select(*[F.col("event_id") if c == "event_id" else F.col("_row")[c].alias(c) for c in cols])
+    if all(isinstance(events.schema[c].dataType, FIXED_WIDTH) for c in payload):
+        return events.groupBy("event_id").agg(*[F.max_by(c, "ingested_at").alias(f"_{c}") for c in payload]).select(
+            *[F.col(c if c == "event_id" else f"_{c}").alias(c) for c in cols]
+        )
+    by_arrival = Window.partitionBy("event_id").orderBy("ingested_at")
+    carried = events.select(*dict.fromkeys(["event_id", *cols, "ingested_at"]))
+    # the last row has no later one; a filter on a row number would sort before the shuffle as well
+    return carried.withColumn("_later", F.lead(F.lit(1)).over(by_arrival)).where(F.col("_later").isNull()).select(*cols)
 
 
 def monthly_counts_from_events(events: DataFrame) -> DataFrame:
