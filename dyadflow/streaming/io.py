@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,25 +44,38 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _log_since_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """Batch rows after the newest snapshot (which joins as batch ``upto``), up to ``before``."""
+def newest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> tuple[int, DataFrame | None]:
+    """The last batch of the newest snapshot below ``folder`` and its rows; (-1, None) without one.
+
+    It is found by folder name, so older snapshots are never opened.
+    """
+    stored = _read_or_none(spark, folder)
+    names = stored.inputFiles() if stored is not None else []
+    found = {int(n) for name in names for n in re.findall(r"/upto=(\d+)/", name)}
+    upto = max((n for n in found if before is None or n < before), default=-1)
+    return upto, spark.read.parquet(f"{folder}/upto={upto}") if upto >= 0 else None
+
+
+def _log_since_snapshot(spark: SparkSession, path: str, at: int | None = None) -> DataFrame:
+    """Batch rows after the newest snapshot, which joins as batch ``upto``.
+
+    With ``at``, the state as of the end of that batch, whose own snapshot is still to be written.
+    """
     log = spark.read.parquet(path)
-    if before is not None:
-        log = log.where(F.col(BATCH_COLUMN) < before)
-    snaps = _read_or_none(spark, _snapshot_dir(path))
-    if snaps is None:
-        return log
-    if before is not None:
-        snaps = snaps.where(F.col("upto") < before)
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
+    if at is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= at)
+    upto, snap = newest_snapshot(spark, _snapshot_dir(path), at)
+    if snap is None:
         return log
-    snap = snaps.where(F.col("upto") == upto).drop("upto").withColumn(BATCH_COLUMN, F.lit(upto))
-    return snap.unionByName(log.where(F.col(BATCH_COLUMN) > upto), allowMissingColumns=True)
+    return snap.withColumn(BATCH_COLUMN, F.lit(upto)).unionByName(log.where(F.col(BATCH_COLUMN) > upto), allowMissingColumns=True)
 
 
 def batch_log_writer(
-    path: str, keys: Sequence[str] | None = None, summed: Sequence[str] | None = None, snapshot_every: int = SNAPSHOT_EVERY
+    path: str,
+    keys: Sequence[str] | None = None,
+    summed: Sequence[str] | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
+    latest_by: str = BATCH_COLUMN,
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch to ``path/batch_id=<id>`` (overwrite).
 
@@ -73,9 +87,8 @@ def batch_log_writer(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
         if keys and snapshot_every and (batch_id + 1) % snapshot_every == 0:
-            spark = batch.sparkSession
-            rows = _log_since_snapshot(spark, path, batch_id + 1)
-            view = _sum_rows(rows, keys, summed) if summed else _latest_rows(rows, keys)
+            rows = _log_since_snapshot(batch.sparkSession, path, batch_id)
+            view = _sum_rows(rows, keys, summed) if summed else _latest_rows(rows, keys, latest_by)
             view.write.mode("overwrite").parquet(f"{_snapshot_dir(path)}/upto={batch_id}")
 
     return write
@@ -94,9 +107,9 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _latest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _latest_rows(rows: DataFrame, keys: Sequence[str], by: str = BATCH_COLUMN) -> DataFrame:
     values = [c for c in rows.columns if c not in (*keys, BATCH_COLUMN)]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH_COLUMN).alias("_v"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), by).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
@@ -104,9 +117,9 @@ def _sum_rows(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> Da
     return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Upsert view of a batch log: for every key, its row from the latest batch."""
-    return _latest_rows(_log_since_snapshot(spark, path), keys)
+def latest_per_key(spark: SparkSession, path: str, keys: Sequence[str], by: str = BATCH_COLUMN) -> DataFrame:
+    """Upsert view of a batch log: for every key, its row from the latest batch (or with the greatest ``by``)."""
+    return _latest_rows(_log_since_snapshot(spark, path), keys, by)
 
 
 def summed_per_key(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -19,6 +19,7 @@ from dyadflow.operators.dimensions import broadcast_if_small
 from dyadflow.streaming.io import (
     batch_log_writer,
     latest_per_key,
+    newest_snapshot,
     read_batches,
     run_available,
     summed_per_key,
@@ -304,16 +305,10 @@ def run_latest_counts(spark: SparkSession, events: DataFrame, out: str, snapshot
     def latest(df: DataFrame) -> DataFrame:
         return df.groupBy("event_id").agg(F.max_by(F.struct(*payload), "ts").alias("v")).select("event_id", "v.*")
 
-    def stored_before(batch_id: int) -> DataFrame | None:
+    def stored_before(batch_id: int, snapshots_before: int | None = None) -> DataFrame | None:
         """Current versions as of the end of batch ``batch_id - 1`` (None when empty)."""
-        parts = []
-        upto = -1
-        snaps = _read_or_none(spark, snap_dir)
-        if snaps is not None:
-            found = snaps.where(F.col("upto") < batch_id).agg(F.max("upto")).first()[0]
-            if found is not None:
-                upto = found
-                parts.append(snaps.where(F.col("upto") == upto).select("event_id", *payload))
+        upto, snap = newest_snapshot(spark, snap_dir, batch_id if snapshots_before is None else snapshots_before)
+        parts = [] if snap is None else [snap.select("event_id", *payload)]
         log = _read_or_none(spark, state_dir)
         if log is not None:
             parts.append(log.where((F.col("batch_id") > upto) & (F.col("batch_id") < batch_id)).select("event_id", *payload))
@@ -343,7 +338,7 @@ def run_latest_counts(spark: SparkSession, events: DataFrame, out: str, snapshot
         )
         changed.unpersist()
         if (batch_id + 1) % snapshot_every == 0:
-            latest(stored_before(batch_id + 1)).write.mode("overwrite").parquet(f"{snap_dir}/upto={batch_id}")
+            latest(stored_before(batch_id + 1, batch_id)).write.mode("overwrite").parquet(f"{snap_dir}/upto={batch_id}")
 
     run_available(rows.writeStream.foreachBatch(merge), _ckpt(out))
     total = summed_per_key(spark, delta_dir, GROUP_COLUMNS, ["delta"])
