@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from dyadflow.operators.dimensions import broadcast_if_small
 from dyadflow.operators.events import latest_versions
-from dyadflow.session import ensure_checkpoint_dir
+from dyadflow.session import ensure_checkpoint_dir, work_path
 
 PUBLISHED_COLUMNS = ["id", "date", "source", "target", "cameo", "count"]
 COUNT_KEYS = ["month", "source", "target", "cameo"]
@@ -71,29 +71,33 @@ def validate_counts(counts: DataFrame) -> None:
         raise ValidationError("; ".join(problems))
 
 
-def publish_counts(spark: SparkSession, counts: DataFrame, path: str, mode: str = "append") -> DataFrame:
-    """Validate, number and write monthly counts as a table partitioned by ``date``.
+def publish_counts(counts: DataFrame, table: str, mode: str = "append", location: str | None = None) -> DataFrame:
+    """Validate, number and write monthly counts into the named ``table``, partitioned by ``date``.
 
     ``mode`` is 'append' (ids continue after the table's current maximum) or
-    'overwrite' (ids restart at 1).  Returns the table as read back.
+    'overwrite' (ids restart at 1).  Nothing is written if a check fails.
+    ``location`` is where the files of a new table go, by default into the
+    warehouse.  Returns the table.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
+    spark = counts.sparkSession
+    # stored once, for the checks, the sampled ranges and the numbering all read them
+    staged = work_path(spark, "checked-counts")
+    counts.select(*COUNT_KEYS, "event_count").write.parquet(staged)
+    counts = spark.read.parquet(staged)
     validate_counts(counts)
     start_after = 0
-    if mode == "append":
-        try:
-            start_after = spark.read.parquet(path).agg(F.max("id")).first()[0] or 0
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
+    if mode == "append" and spark.catalog.tableExists(table):
+        start_after = spark.table(table).agg(F.max("id")).first()[0] or 0
     rows = counts.select(
         F.col("month").alias("date"), "source", "target", "cameo", F.col("event_count").cast("long").alias("count")
     )
     published = with_dense_ids(rows, ["date", "source", "target", "cameo"], start_after).select(*PUBLISHED_COLUMNS)
     # Range partitions cover contiguous dates, so each task writes few date folders.
-    published.write.mode(mode).partitionBy("date").parquet(path)
-    return spark.read.parquet(path).select(*PUBLISHED_COLUMNS)
+    writer = published.write.format("parquet").mode(mode).partitionBy("date")
+    (writer.option("path", location) if location else writer).saveAsTable(table)
+    return spark.table(table).select(*PUBLISHED_COLUMNS)
 
 
 class CountsStore:

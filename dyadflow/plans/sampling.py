@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from dyadflow.functions.columns import event_root
 from dyadflow.functions.distributions import chi2_pvalue
 from dyadflow.functions.sampling import uniform_draw
-from dyadflow.plans.archive import CURRENT_CTE, current
+from dyadflow.operators.events import latest_versions
+from dyadflow.operators.samples import sample_rows
+from dyadflow.plans.archive import CURRENT_CTE, archive, current
 
 QUANTILE_PROBS = [0.01, 0.25, 0.5, 0.75, 0.99]
 # Accuracy of percentile_approx: rank error at most n / accuracy.
@@ -20,6 +22,8 @@ CONFLICT_FRACTION = 0.1
 CONFLICT_ROOTS = [str(r) for r in range(14, 21)]
 Z_95 = 1.959963984540054
 DEFAULT_SEED = 20240
+# Events that coders check by hand at a time.
+REVIEW_SIZE = 500
 
 
 def intensity_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,6 +81,13 @@ def train_test_split(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEE
     return ev.select("event_id", F.when(uniform_draw("event_id", seed) < 0.8, "train").otherwise("test").alias("split"))
 
 
+def coder_review_sample(spark: SparkSession, base_dir: str, size: int = REVIEW_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``size`` current events, drawn at random for a manual check of their coding."""
+    columns = ["event_id", "event_date", "source_name", "target_name", "event_text", "cameo_code", "intensity"]
+    events = archive(spark, base_dir).select(*columns, "ingested_at")
+    return latest_versions(sample_rows(events, "event_id", size, seed), columns)
+
+
 def root_index_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
     """Roots indexed by frequency (ties alphabetical) and one-hot encoded with the last index dropped."""
     ev = current(spark, base_dir, ["event_id", "cameo_code"]).select("event_id", event_root("cameo_code").alias("root"))

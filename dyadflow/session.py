@@ -71,6 +71,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_table_name(prefix: str) -> str:
+    """A name for a catalog table that no other run uses."""
+    return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a folder: the shared one."""
     sc = spark.sparkContext

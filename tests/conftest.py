@@ -52,7 +52,11 @@ def spark():
         master="local[*]",
         app_name="dyadflow-tests",
         shuffle_partitions=8,
-        conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"), "spark.driver.memory": "8g"},
+        conf={
+            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
+            "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            "spark.driver.memory": "8g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session

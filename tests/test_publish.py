@@ -11,6 +11,7 @@ import pytest
 from dyadflow.operators.publish import CountsStore, ValidationError, publish_counts
 from dyadflow.plans import feed as feed_plans
 from dyadflow.plans import publish as plans
+from dyadflow.session import new_table_name
 from dyadflow.sources.feed_files import read_feed_files, write_feed_files
 from dyadflow.sources.tables import read_table
 from tests.compare import assert_same, duck, rows_of_spark
@@ -39,23 +40,23 @@ COUNT_SCHEMA = "month date, source string, target string, cameo string, event_co
 
 
 def test_publish_rejects_bad_rows_and_writes_nothing(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="publish-"), "table")
+    table, path = new_table_name("bad_counts"), os.path.join(tempfile.mkdtemp(prefix="publish-"), "table")
     bad = spark.createDataFrame(
         [(dt.date(1995, 1, 1), "A", "B", "010", 1), (dt.date(1995, 1, 1), "A", "B", "010", 2), (dt.date(1995, 2, 1), None, "B", "010", 1)],
         COUNT_SCHEMA,
     )
     with pytest.raises(ValidationError):
-        publish_counts(spark, bad, path)
-    assert not os.path.exists(path)
+        publish_counts(bad, table, location=path)
+    assert not os.path.exists(path) and not spark.catalog.tableExists(table)
 
 
 def test_publish_append_continues_ids(spark):
-    path = os.path.join(tempfile.mkdtemp(prefix="publish-"), "table")
+    name, path = new_table_name("counts"), os.path.join(tempfile.mkdtemp(prefix="publish-"), "table")
     first = spark.createDataFrame([(dt.date(1995, 1, 1), "Kesh  North", "B", "010", 3), (dt.date(1995, 2, 1), "A", "B", "0874", 1)], COUNT_SCHEMA)
     second = spark.createDataFrame([(dt.date(1995, 3, 1), "Sålvik", "B", "13", 2)], COUNT_SCHEMA)
-    publish_counts(spark, first, path, mode="overwrite")
-    table = publish_counts(spark, second, path, mode="append")
-    rows = sorted(rows_of_spark(table))
+    publish_counts(first, name, mode="overwrite", location=path)
+    publish_counts(second, name, mode="append")
+    rows = sorted(rows_of_spark(spark.sql(f"SELECT * FROM {name}").select("id", "date", "source")))
     assert sorted(r[0] for r in rows) == [1, 2, 3]
     assert {r[2] for r in rows} == {"Kesh  North", "A", "Sålvik"}
 
