@@ -45,6 +45,21 @@ def latest_versions(events: DataFrame, columns: Sequence[str] | None = None) ->
     return carried.withColumn("_later", F.lead(F.lit(1)).over(by_arrival)).where(F.col("_later").isNull()).select(*cols)
 
 
+def version_changes(events: DataFrame) -> DataFrame:
+    """Each version of an event but its first, with the columns it changed.
+
+    Columns: ``event_id, ingested_at, previous_ingested_at, changed_fields``
+    (names in order).  NULL equals only NULL.  Rows with one ``ingested_at`` are
+    copies of a version.  A single shuffle puts an event's versions side by side.
+    """
+    fields = sorted(c for c in events.columns if c not in ("event_id", "ingested_at"))
+    before = F.lag(F.struct("ingested_at", *fields)).over(Window.partitionBy("event_id").orderBy("ingested_at"))
+    changed = [F.when(~F.col(c).eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in fields]
+    return events.withColumn("_before", before).where(F.col("_before.ingested_at") < F.col("ingested_at")).select(
+        "event_id", "ingested_at", F.col("_before.ingested_at").alias("previous_ingested_at"), F.array_compact(F.array(*changed)).alias("changed_fields")
+    )
+
+
 def monthly_counts_from_events(events: DataFrame) -> DataFrame:
     """Count typed events per month, cleaned source and target, and code.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from dyadflow.functions.columns import KNOWN_ROOTS, clean_country, default_country, event_root, exact_mean, month_start
 from dyadflow.operators import report
-from dyadflow.operators.events import latest_versions, monthly_counts_from_events
+from dyadflow.operators.events import latest_versions, monthly_counts_from_events, version_changes
 from dyadflow.operators.places import with_region
 from dyadflow.plans.feed import FEED_CLASSIFIED_CTE, REPORT_END, REPORT_START, load_lookup_tables, report_sql
 from dyadflow.sources.tables import read_table
@@ -79,6 +79,11 @@ def _dyad_month_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return dyad_events(spark, base_dir).groupBy("month", "source", "target").agg(F.count(F.lit(1)).alias("event_count"))
 
 
+def archive_change_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which fields each revision of an event changed."""
+    return version_changes(archive(spark, base_dir))
+
+
 def top_dyads_per_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """The three most active directed pairs of each month, ties kept."""
     counts = _dyad_month_counts(spark, base_dir)
@@ -560,3 +565,14 @@ CODE_HISTOGRAM_SQL = f"""WITH c AS (
     GROUP BY cameo_code),
 e AS (SELECT unnest({list(CODE_COUNT_EDGES[:-1])}) AS lower, unnest({list(CODE_COUNT_EDGES[1:])}) AS upper)
 SELECT lower, upper, (SELECT count(*) FROM c WHERE n >= lower AND (n < upper OR n = upper AND upper = {CODE_COUNT_EDGES[-1]})) AS codes FROM e"""
+
+CHANGED_FIELDS = [
+    "cameo_code", "city", "event_date", "event_text", "file_name", "intensity", "latitude", "location_country", "longitude", "publisher",
+    "sentence_number", "source_actor_id", "source_country", "source_name", "source_sectors", "story_id", "target_actor_id", "target_country",
+    "target_name", "target_sectors",
+]
+ARCHIVE_CHANGE_LOG_SQL = f"""WITH v AS (SELECT * FROM coded_events QUALIFY row_number() OVER (PARTITION BY event_id, ingested_at) = 1)
+SELECT b.event_id, b.ingested_at, a.ingested_at AS previous_ingested_at,
+       list_filter([{", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM b.{c} THEN '{c}' END" for c in CHANGED_FIELDS)}], lambda x: x IS NOT NULL) AS changed_fields
+FROM v b JOIN v a ON a.event_id = b.event_id AND a.ingested_at < b.ingested_at
+WHERE NOT EXISTS (SELECT 1 FROM v m WHERE m.event_id = a.event_id AND m.ingested_at > a.ingested_at AND m.ingested_at < b.ingested_at)"""

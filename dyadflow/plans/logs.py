@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadflow.functions.columns import utc_date
+from dyadflow.functions.columns import clean_country, month_start, utc_date
 from dyadflow.functions.logs import parsed_log_fields, query_param
+from dyadflow.operators.ranges import RANGE, asked_ranges, range_actors, range_totals, store_actor_summaries
+from dyadflow.plans.archive import CURRENT_CTE, current
+from dyadflow.plans.feed import FEED_CLASSIFIED_CTE, feed_monthly_counts
+from dyadflow.session import work_path
 from dyadflow.sources.tables import read_table
 
 
@@ -44,6 +48,19 @@ def report_query_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def report_range_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every month range that was asked for: how often, and the monthly rows and events in it."""
+    return range_totals(asked_ranges(read_table(spark, base_dir, "query_log")), feed_monthly_counts(spark, base_dir))
+
+
+def report_range_actors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct source actors in every month range that was asked for."""
+    events = current(spark, base_dir, ["event_id", "event_date", "source_country", "source_actor_id"])
+    path = work_path(spark, "actor-summaries")
+    store_actor_summaries(events.select(month_start("event_date").alias("month"), clean_country("source_country").alias("source"), F.col("source_actor_id").alias("actor")), path)
+    return range_actors(spark, asked_ranges(read_table(spark, base_dir, "query_log")).select(*RANGE), path)
+
+
 # DuckDB statements of the same answers, over views named like the tables.
 
 PARSED_LOG_CTE = r"""
@@ -79,3 +96,28 @@ r AS (
 SELECT path, day, count(*) AS queries, count(*) FILTER (WHERE a > b) AS reversed,
        avg(CASE WHEN a <= b THEN b - a + 1 END) AS mean_span_months
 FROM m GROUP BY ALL"""
+
+ASKED_RANGES_CTE = PARSED_LOG_CTE + r""",
+q0 AS (
+    SELECT regexp_extract(query, '(?:^|&)from=([^&]*)', 1) AS from_month, regexp_extract(query, '(?:^|&)to=([^&]*)', 1) AS to_month,
+           replace(url_decode(replace(regexp_extract(query, '(?:^|&)source=([^&]*)', 1), '+', ' ')), ',', ' ') AS source
+    FROM pq WHERE ok
+), asked AS (
+    SELECT from_month, to_month, source, count(*) AS requests FROM q0
+    WHERE regexp_full_match(from_month, '[0-9]{4}-(0[1-9]|1[0-2])') AND regexp_full_match(to_month, '[0-9]{4}-(0[1-9]|1[0-2])') GROUP BY ALL
+)"""
+
+REPORT_RANGE_ANSWERS_SQL = f"""WITH {ASKED_RANGES_CTE}, {FEED_CLASSIFIED_CTE}
+SELECT a.from_month, a.to_month, a.source, a.requests, count(c.source) AS monthly_rows, CAST(coalesce(sum(c.event_count), 0) AS BIGINT) AS event_count
+FROM asked a LEFT JOIN feed_counts c ON strftime(c.month, '%Y-%m') BETWEEN a.from_month AND a.to_month AND (a.source = '' OR a.source = c.source)
+GROUP BY ALL"""
+
+#: The exact numbers that the estimates are measured against.
+REPORT_RANGE_ACTORS_SQL = f"""WITH {ASKED_RANGES_CTE}, {CURRENT_CTE},
+e AS (
+    SELECT DISTINCT strftime(event_date, '%Y-%m') AS month, source_actor_id AS actor,
+           replace(CASE WHEN source_country IS NULL OR source_country = '' THEN 'Unknown' ELSE source_country END, ',', ' ') AS source
+    FROM cur WHERE source_actor_id IS NOT NULL
+)
+SELECT a.from_month, a.to_month, a.source, count(DISTINCT e.actor) AS actors
+FROM asked a LEFT JOIN e ON e.month BETWEEN a.from_month AND a.to_month AND (a.source = '' OR a.source = e.source) GROUP BY ALL"""

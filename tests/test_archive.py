@@ -34,6 +34,7 @@ CASES = [
     (plans.code_histogram, plans.CODE_HISTOGRAM_SQL),
     (plans.feed_archive_reconciliation, plans.FEED_ARCHIVE_RECONCILIATION_SQL),
     (plans.dyad_cogroup_lists, plans.DYAD_COGROUP_LISTS_SQL),
+    (plans.archive_change_log, plans.ARCHIVE_CHANGE_LOG_SQL),
 ]
 
 
@@ -71,3 +72,19 @@ def test_cuts_do_not_follow_the_session_time_zone(spark, tiny_dir):
         assert [digest(q) for q in queries] == before
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_current_versions_sort_at_most_once(spark, tiny_dir):
+    plan = lambda columns: plans.current(spark, tiny_dir, columns)._jdf.queryExecution().executedPlan().toString()
+    assert " Sort " not in plan(["event_id", "event_date", "intensity"]) and "HashAggregate" in plan(["event_id", "event_date", "intensity"])
+    assert plan(["event_id", "cameo_code"]).count(" Sort ") == 1 == plan(["event_id", "cameo_code"]).count("Exchange ")
+
+
+def test_change_log_compares_null_safe_and_skips_copies(spark):
+    # versions made up for the test
+    from dyadflow.operators.events import version_changes
+
+    rows = [(1, 1, None, [], "a"), (1, 1, None, [], "a"), (1, 2, None, None, "A"), (1, 3, None, None, "A"), (1, 3, None, None, "A"), (1, 9, 0.5, None, "A "), (2, 1, 1.0, [], "b")]
+    events = spark.createDataFrame(rows, "event_id bigint, ingested_at bigint, n double, tags array<string>, t string").repartition(3)
+    got = sorted(tuple(r) for r in version_changes(events).collect())
+    assert got == [(1, 2, 1, ["t", "tags"]), (1, 3, 2, []), (1, 9, 3, ["n", "t"])]
