@@ -35,6 +35,21 @@ def asof_period_join(
     return facts.join(p, cond, "left")
 
 
+def latest_period_join(
+    facts: DataFrame, periods: DataFrame, fact_key: str, fact_time: str, period_key: str, values: list[str], valid_from: str = "valid_from", valid_to: str = "valid_to"
+) -> DataFrame:
+    """Inner-join each fact to one period of its key: of those that cover its time, the latest to begin.
+
+    Periods may overlap.  They are gathered per key, latest first, so a fact
+    meets one row and none is counted twice.
+    """
+    gathered = periods.groupBy(F.col(period_key).alias("_key")).agg(F.sort_array(F.collect_list(F.struct(valid_from, valid_to, *values)), False).alias("_periods"))
+    t = F.col(fact_time)
+    covering = F.filter("_periods", lambda p: (t >= p[valid_from]) & (p[valid_to].isNull() | (t < p[valid_to])))
+    joined = facts.join(broadcast_if_small(gathered), F.col(fact_key) == F.col("_key")).withColumn("_period", F.get(covering, 0))
+    return joined.where(F.col("_period").isNotNull()).select(*facts.columns, *[F.col("_period")[v].alias(v) for v in values])
+
+
 def within_box_join(
     points: DataFrame,
     centres: DataFrame,

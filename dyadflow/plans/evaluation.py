@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from dyadflow.functions.columns import KNOWN_ROOTS, event_root
 from dyadflow.operators.lookups import scores
+from dyadflow.operators.multilabel import multilabel_scores
+from dyadflow.operators.temporal import latest_period_join
 from dyadflow.plans.archive import CURRENT_CTE, DYADS_CTE, current, dyad_events
 from dyadflow.plans.feed import LOOKUPS_CTE, load_lookup_tables
 from dyadflow.plans.quality import SCORED_CTE, scored_intensity
+from dyadflow.sources.tables import read_table
 
 PAST_YEARS = (1995, 2002)
 FUTURE_YEAR = 2004
@@ -138,6 +141,14 @@ def partner_ranking_eval(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def actor_sector_eval(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the sectors of the actor dictionary match those coded on events."""
+    events = current(spark, base_dir, ["event_id", "event_date", "source_actor_id", "source_sectors"])
+    actors = read_table(spark, base_dir, "actors")
+    rows = latest_period_join(events, actors, "source_actor_id", "event_date", "actor_id", ["sectors"])
+    return multilabel_scores(rows, "sectors", "source_sectors", "sector")
+
+
 # DuckDB statements of the same answers, over views named like the tables.
 
 CONFLICT_SCORE_AUC_SQL = f"""WITH {SCORED_CTE},
@@ -201,3 +212,20 @@ s AS (
 )
 SELECT count(*) AS queries, avg(p5) AS precision_at_5, avg(ap) AS map,
        avg(CASE WHEN idcg > 0 THEN dcg / idcg ELSE 0.0 END) AS ndcg_at_10 FROM s"""
+
+ACTOR_SECTOR_EVAL_SQL = f"""WITH {CURRENT_CTE},
+s AS (
+    SELECT c.event_id, list_distinct(a.sectors) AS p, list_distinct(c.source_sectors) AS t
+    FROM cur c JOIN actors a ON a.actor_id = c.source_actor_id AND a.valid_from <= c.event_date AND (a.valid_to IS NULL OR c.event_date < a.valid_to)
+    QUALIFY row_number() OVER (PARTITION BY c.event_id ORDER BY a.valid_from DESC) = 1
+), x AS (
+    SELECT s, list_contains(p, s) AS p, list_contains(t, s) AS t FROM (SELECT p, t, unnest(list_distinct(list_concat(p, t))) AS s FROM s)
+), k AS (SELECT s, count(*) FILTER (WHERE p AND t) AS tp, count(*) FILTER (WHERE p AND NOT t) AS fp, count(*) FILTER (WHERE t AND NOT p) AS fn FROM x GROUP BY s),
+n AS (SELECT count(*) AS n, avg(CASE WHEN list_sort(p) = list_sort(t) THEN 1.0 ELSE 0 END) AS equal FROM s),
+w AS (
+    SELECT 'sector' AS scope, s AS sector, tp, fp, fn, NULL AS hamming_loss, NULL AS subset_accuracy FROM k
+    UNION ALL
+    SELECT 'all', '', sum(tp), sum(fp), sum(fn), sum(fp + fn) / (max(n.n) * count(*) FILTER (WHERE tp + fn > 0)), max(n.equal) FROM k, n
+)
+SELECT scope, sector, tp / nullif(tp + fp, 0) AS precision, tp / nullif(tp + fn, 0) AS recall, 2 * tp / nullif(2 * tp + fp + fn, 0) AS f1,
+       hamming_loss, subset_accuracy FROM w"""

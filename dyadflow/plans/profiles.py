@@ -16,8 +16,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dyadflow.functions.columns import KNOWN_ROOTS, default_country, event_root
+from dyadflow.functions.columns import KNOWN_ROOTS, clean_country, default_country, event_root, month_start
+from dyadflow.operators.basis import store_matrix, with_basis
 from dyadflow.plans.archive import country_root_profiles, current
+from dyadflow.session import work_path
 
 DIMS = len(KNOWN_ROOTS)
 KMEANS_K = 5
@@ -118,6 +120,23 @@ def profile_svd(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame([(k + 1, s) for k, s in enumerate(sigma)], "k int, sigma double")
 
 
+def dyad_month_basis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly dyad activity by root, and the same columns made orthonormal in order.
+
+    The triangular matrix between the two is stored next to the job's other tables.
+    """
+    events = current(spark, base_dir, ["event_id", "event_date", "source_country", "target_country", "cameo_code"])
+    dyads = events.select(
+        month_start("event_date").alias("month"), clean_country("source_country").alias("source"), clean_country("target_country").alias("target"), event_root("cameo_code").alias("root")
+    )
+    counts = F.array(*[F.count_if(F.col("root") == r) for r in KNOWN_ROOTS])
+    folder = work_path(spark, "dyad-basis")
+    dyads.where(F.col("root").isin(KNOWN_ROOTS)).groupBy("month", "source", "target").agg(counts.alias("counts")).write.parquet(f"{folder}/counts")
+    rows, factor = with_basis(spark.read.parquet(f"{folder}/counts"), "counts", len(KNOWN_ROOTS))
+    store_matrix(spark, factor, f"{folder}/triangle")
+    return rows
+
+
 def country_profile_scaled(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profiles standardised per dimension (sample deviation; 0 where it is 0)."""
     prof = country_root_profiles(spark, base_dir).select("source", array_to_vector("profile").alias("v"))
