@@ -4,7 +4,7 @@ look queries up by name.  Each value takes (spark, tables_folder).
 
 from __future__ import annotations
 
-from dyadflow.plans import models, profiles, text, archive, evaluation, feed, graph, linkage, logs, publish, quality, sampling, streams
+from dyadflow.plans import models, profiles, text, archive, evaluation, feed, forecast, graph, linkage, logs, publish, quality, sampling, streams
 
 QUERIES = {
     "feed_monthly_counts": feed.feed_monthly_counts,
@@ -132,4 +132,12 @@ QUERIES = {
     "feed_archive_reconciliation": archive.feed_archive_reconciliation,
     "conflict_model_comparison": models.conflict_model_comparison,
     "dyad_cogroup_lists": archive.dyad_cogroup_lists,
+    "archive_change_log": archive.archive_change_log,
+    "coder_review_sample": sampling.coder_review_sample,
+    "report_range_answers": logs.report_range_answers,
+    "report_range_actors": logs.report_range_actors,
+    "actor_sector_eval": evaluation.actor_sector_eval,
+    "sentence_features_export": text.sentence_features_export,
+    "dyad_month_basis": profiles.dyad_month_basis,
+    "dyad_conflict_forecast": forecast.dyad_conflict_forecast,
 }

@@ -8,25 +8,43 @@ basis then comes from its own numbers alone.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import reduce
 from math import isqrt
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 #: A column counts as a combination of earlier ones if what they leave of it is this much shorter.
 NEGLIGIBLE = Fraction(1, 10**9)
 _DIGITS = 10**40
 
 
+def _matrix(batch: pa.RecordBatch, column: str, width: int) -> np.ndarray:
+    return batch.column(column).flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, width)
+
+
 def column_products(rows: DataFrame, column: str, width: int) -> list[list[int]]:
-    """Sums over all rows of the products of each two entries of an array column."""
-    entry = lambda i: F.col(column)[i].cast("decimal(18,0)")
-    sums = [F.sum(entry(i) * entry(j)).alias(f"p{i}_{j}") for i in range(width) for j in range(i + 1)]
-    found = rows.agg(*sums).first()
-    return [[int(found[f"p{max(i, j)}_{min(i, j)}"] or 0) for j in range(width)] for i in range(width)]
+    """Sums over all rows of the products of each two entries of an array column, exact at any size."""
+
+    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((width, width), object)
+        for batch in batches:
+            x = _matrix(batch, column, width)
+            # whole numbers below 2**53 are exact in floating point, and much faster
+            exact = len(x) * int(np.abs(x).max(initial=0)) ** 2 < 1 << 53
+            y = x.astype(float if exact else object)
+            total = total + ((y.T @ y).astype(np.int64).astype(object) if exact else y.T @ y)
+        i, j = np.indices((width, width))
+        yield pa.RecordBatch.from_pydict({"i": i.ravel(), "j": j.ravel(), "product": [str(x) for x in total.ravel()]})
+
+    parts = rows.select(column).mapInArrow(products, "i bigint, j bigint, product string")
+    found = parts.groupBy("i", "j").agg(F.sum(F.col("product").cast("decimal(38,0)")).alias("product")).collect()
+    sums = {(r["i"], r["j"]): int(r["product"]) for r in found}  # width x width entries
+    return [[sums.get((i, j), 0) for j in range(width)] for i in range(width)]
 
 
 def _root(x: Fraction) -> Fraction:
@@ -60,11 +78,14 @@ def with_basis(rows: DataFrame, column: str, width: int, name: str = "q") -> tup
     """Add the row's entries of the basis as ``name``; also returns the triangular matrix R."""
     weights, factor = triangular_factor(column_products(rows, column, width))
 
-    def entry(j: int):
-        terms = [F.col(column)[k] * F.lit(float(weights[k, j])) for k in range(width) if weights[k, j]]
-        return reduce(lambda a, b: a + b, terms, F.lit(0.0))
+    def extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            q = _matrix(batch, column, width) @ weights
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, q.size + 1, width, dtype=np.int32)), pa.array(q.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, name])
 
-    return rows.withColumn(name, F.array(*[entry(j) for j in range(width)])), factor
+    schema = StructType([*rows.schema.fields, StructField(name, ArrayType(DoubleType()))])
+    return rows.mapInArrow(extended, schema), factor
 
 
 def store_matrix(spark: SparkSession, matrix: np.ndarray, path: str) -> None:

@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dyadflow.functions.columns import clean_country, month_start
+from dyadflow.operators.dimensions import broadcast_if_small
 from dyadflow.plans.archive import current
 from dyadflow.session import work_path
 
 FIRST_FORECAST, LAST_FORECAST = "2004-01-01", "2004-12-01"
 PAIR = ["source", "target"]
 FEATURES = [f"{what}_{span}" for what in ("active", "conflict", "events") for span in ("last", "quarter", "year", "ever")] + ["since_conflict"]
+FEATURES += [f"{country}_{what}" for country in PAIR for what in ("events", "conflict")]
 
 
 def conflict_panel(events: DataFrame, last_month: str = LAST_FORECAST) -> DataFrame:
@@ -24,7 +26,8 @@ def conflict_panel(events: DataFrame, last_month: str = LAST_FORECAST) -> DataFr
     Input: ``month, source, target, intensity``.  ``label`` is 1 if the pair has
     an event of negative intensity in the month.  The features describe earlier
     months only: shares of months with events and with conflict, mean numbers
-    of events, and how long ago the last conflict was.
+    of events, how long ago the last conflict was, and how active and hostile
+    either country was towards all others.
     """
     monthly = events.where(F.col("month") <= F.lit(last_month).cast("date")).groupBy(*PAIR, "month").agg(
         F.count(F.lit(1)).alias("n"), F.max((F.coalesce("intensity", F.lit(0.0)) < 0).cast("int")).alias("label")
@@ -42,7 +45,13 @@ def conflict_panel(events: DataFrame, last_month: str = LAST_FORECAST) -> DataFr
     ]
     last_conflict = F.max(F.when(F.col("label") == 1, F.col("age"))).over(of_pair.rowsBetween(Window.unboundedPreceding, -1))
     since = F.coalesce(1 / (F.col("age") - last_conflict), F.lit(0.0)).alias("since_conflict")
-    return filled.select("month", *PAIR, F.col("label").cast("int").alias("label"), "age", *features, since).where("age > 0").drop("age")
+    panel = filled.select("month", *PAIR, F.col("label").cast("int").alias("label"), "age", *features, since).where("age > 0").drop("age")
+    for country in PAIR:
+        earlier = Window.partitionBy(country).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+        totals = filled.groupBy(country, "month").agg(F.sum("n").alias("n"), F.sum("label").alias("hostile"))
+        known = totals.select(country, "month", *[F.log1p(F.avg(c).over(earlier)).alias(f"{country}_{what}") for c, what in (("n", "events"), ("hostile", "conflict"))])
+        panel = panel.join(broadcast_if_small(known), [country, "month"])
+    return panel
 
 
 def fit_conflict_model(panel: DataFrame, before: str, path: str) -> None:
