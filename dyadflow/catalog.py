@@ -4,7 +4,7 @@ look queries up by name.  Each value takes (spark, tables_folder).
 
 from __future__ import annotations
 
-from dyadflow.plans import models, profiles, text, archive, evaluation, feed, forecast, graph, linkage, logs, publish, quality, sampling, streams
+from dyadflow.plans import models, profiles, text, archive, evaluation, feed, forecast, graph, linkage, logs, publish, quality, relations, sampling, streams
 
 QUERIES = {
     "feed_monthly_counts": feed.feed_monthly_counts,
@@ -133,6 +133,10 @@ QUERIES = {
     "conflict_model_comparison": models.conflict_model_comparison,
     "dyad_cogroup_lists": archive.dyad_cogroup_lists,
     "archive_change_log": archive.archive_change_log,
+    "counts_as_known": relations.counts_as_known,
+    "dyad_relation_turns": relations.dyad_relation_turns,
+    "hostile_response_times": relations.hostile_response_times,
+    "dyad_year_panel": relations.dyad_year_panel,
     "coder_review_sample": sampling.coder_review_sample,
     "report_range_answers": logs.report_range_answers,
     "report_range_actors": logs.report_range_actors,

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 _BITS = 53
 
 
-def uniform_draw(key: Column | str, seed: int) -> Column:
-    """Uniform [0, 1) value determined by ``key`` and ``seed``."""
+def uniform_draw(key: Column | str, seed: int, purpose: str = "sample") -> Column:
+    """Uniform [0, 1) value determined by ``key`` and ``seed``.
+
+    Draws for different purposes are independent, so a sample is no part of a split.
+    """
     key = F.col(key) if isinstance(key, str) else key
-    h = F.xxhash64(key, F.lit(seed))
+    h = F.xxhash64(key, F.lit(seed), F.lit(purpose))
     return F.pmod(h, F.lit(1 << _BITS)).cast("double") / float(1 << _BITS)

@@ -149,7 +149,7 @@ class CountsStore:
 
 def overwrite_months(counts: DataFrame, path: str) -> None:
     """Replace exactly the month partitions present in ``counts``; others stay untouched."""
-    counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
+    counts.hint("rebalance", F.col("month")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path)
 
 
 def merge_latest(spark: SparkSession, stored: DataFrame | None, delivery: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dyadflow.operators import feed, lookups, report
 from dyadflow.sources.tables import read_table
@@ -171,14 +172,15 @@ def preaggregate_files(
     Writes ``counts`` (partitioned by month), ``rejects`` (lines set aside
     with their reason) and ``header_tally``; returns their paths and the
     line tallies observed while the counts were written (no extra pass).
+    Lines are numbered only if some are rejected, in a second pass.
     Existing outputs are an error unless ``mode`` says otherwise.
     """
     from pyspark.sql import Observation
     from pyspark.sql import functions as F
 
-    from dyadflow.sources.feed_files import read_feed_files
+    from dyadflow.sources.feed_files import read_feed_files, read_unnumbered_feed
 
-    classified = feed.classify_lines(read_feed_files(spark, input_path, pattern))
+    classified = feed.classify_lines(read_unnumbered_feed(spark, input_path, pattern))
     out: dict[str, object] = {name: f"{output_dir.rstrip('/')}/{name}" for name in ("counts", "rejects", "header_tally")}
     seen = Observation("feed_lines")
     observed = classified.observe(
@@ -188,10 +190,14 @@ def preaggregate_files(
         F.count_if(F.col("kind") == feed.DATA).alias("counted"),
         F.count_if(F.col("kind").isin(feed.SHORT, feed.BAD_DATE)).alias("rejected"),
     )
-    feed.monthly_counts(observed).write.mode(mode).partitionBy("month").parquet(out["counts"])
+    feed.monthly_counts(observed).hint("rebalance", F.col("month")).write.mode(mode).partitionBy("month").parquet(out["counts"])
     out["tallies"] = seen.get
+    if out["tallies"]["rejected"]:
+        classified = feed.classify_lines(read_feed_files(spark, input_path, pattern))
+    else:
+        classified = classified.limit(0)
     feed.rejected_lines(classified).write.mode(mode).parquet(out["rejects"])
-    feed.header_tally(classified).write.mode(mode).parquet(out["header_tally"])
+    spark.createDataFrame([(out["tallies"]["headers"],)], "header_count bigint").write.mode(mode).parquet(out["header_tally"])
     return out
 
 

@@ -24,6 +24,7 @@ from dyadflow.functions.text import terms
 from dyadflow.operators.places import with_region
 from dyadflow.plans.archive import current
 from dyadflow.plans.quality import scored_intensity
+from dyadflow.session import work_path
 from dyadflow.sources.tables import read_table
 
 SEED = 20240
@@ -183,12 +184,28 @@ def event_count_glm(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def conflict_spells(monthly: DataFrame, last_month: F.Column) -> DataFrame:
+    """The time from each conflict month of a pair to its next one, or to ``last_month`` if none follows.
+
+    Input: ``source, target, month, n`` (events) and ``c`` (1 in a month with
+    conflict).  ``activity`` counts the events of the year that ends with the
+    spell's first month, so nothing later enters it.
+    """
+    number = F.year("month") * 12 + F.month("month")
+    past_year = Window.partitionBy("source", "target").orderBy(number).rangeBetween(-11, 0)
+    conflicts = monthly.withColumn("activity", F.log1p(F.sum("n").over(past_year))).where("c = 1")
+    following = F.lead("month").over(Window.partitionBy("source", "target").orderBy("month"))
+    spells = conflicts.withColumn("next", following).withColumn("observed", F.col("next").isNotNull())
+    months = F.months_between(F.coalesce("next", last_month), "month")
+    return spells.withColumn("months", months).where("months >= 1").withColumnRenamed("month", "since").drop("next", "n", "c")
+
+
 def dyad_conflict_survival(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Months from a dyad's first active month to its first conflict month (censored at the data's end).
+    """Months from one conflict of a pair of countries to its next, by region and past activity.
 
-    Accelerated failure time (Weibull) on source and target region and the
-    first month's activity; one row per dyad with the observed time, whether
-    a conflict was seen, and the model's predicted median time.
+    Accelerated failure time (Weibull); spells still open at the data's end are
+    censored.  One row per spell: when it began, how long it lasted, whether a
+    conflict ended it, and the median time that the model expects.
     """
     ev = current(spark, base_dir, ["event_id", "event_date", "source_country", "target_country", "cameo_code"])
     ev = ev.select(
@@ -199,30 +216,19 @@ def dyad_conflict_survival(spark: SparkSession, base_dir: str) -> DataFrame:
         month_start("event_date").alias("month"),
         event_root("cameo_code").isin(CONFLICT_ROOTS).alias("conflict"),
     )
-    last_month = ev.agg(F.max("month")).scalar()
-    monthly = ev.groupBy("source", "target", "source_country", "target_country", "month").agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.col("conflict").cast("int")).alias("c")
-    )
-    first = monthly.groupBy("source", "target").agg(
-        F.min("month").alias("start"),
-        F.min(F.when(F.col("c") == 1, F.col("month"))).alias("hit"),
-        F.min_by("n", "month").alias("first_events"),
-        F.first("source_country").alias("source_country"),
-        F.first("target_country").alias("target_country"),
+    monthly = ev.groupBy("source", "target", "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("conflict").cast("int")).alias("c"),
+        F.max("source_country").alias("source_country"),
+        F.max("target_country").alias("target_country"),
     )
+    spells = conflict_spells(monthly, ev.agg(F.max("month")).scalar())
     countries = read_table(spark, base_dir, "countries")
-    first = with_region(first, countries, "source_country", "source_region")
-    first = with_region(first, countries, "target_country", "target_region")
-    end = F.coalesce("hit", last_month)
-    data = first.select(
-        "source",
-        "target",
-        "source_region",
-        "target_region",
-        F.log1p("first_events").alias("activity"),
-        (F.months_between(end, "start") + 1).alias("months"),
-        F.col("hit").isNotNull().cast("double").alias("observed"),
-    )
+    spells = with_region(spells, countries, "source_country", "source_region")
+    spells = with_region(spells, countries, "target_country", "target_region")
+    path = work_path(spark, "conflict-spells")
+    spells.withColumn("observed", F.col("observed").cast("double")).write.parquet(path)
+    data = spark.read.parquet(path)
     stages = [
         StringIndexer(inputCols=["source_region", "target_region"], outputCols=["sr_i", "tr_i"]),
         OneHotEncoder(inputCols=["sr_i", "tr_i"], outputCols=["sr_v", "tr_v"]),
@@ -231,7 +237,7 @@ def dyad_conflict_survival(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     model = Pipeline(stages=stages).fit(data)
     return model.transform(data).select(
-        "source", "target", "months", F.col("observed").cast("boolean").alias("observed"), vector_to_array("q")[0].alias("predicted_median")
+        "source", "target", "since", "months", F.col("observed").cast("boolean").alias("observed"), vector_to_array("q")[0].alias("predicted_median")
     )
 
 

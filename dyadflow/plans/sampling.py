@@ -78,7 +78,7 @@ def stratified_event_sample(spark: SparkSession, base_dir: str, seed: int = DEFA
 def train_test_split(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Disjoint 80/20 split of current events, repeatable for a seed."""
     ev = current(spark, base_dir, ["event_id"])
-    return ev.select("event_id", F.when(uniform_draw("event_id", seed) < 0.8, "train").otherwise("test").alias("split"))
+    return ev.select("event_id", F.when(uniform_draw("event_id", seed, "split") < 0.8, "train").otherwise("test").alias("split"))
 
 
 def coder_review_sample(spark: SparkSession, base_dir: str, size: int = REVIEW_SIZE, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -49,6 +49,12 @@ def _number_within_splits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
         yield pdf
 
 
+def read_unnumbered_feed(spark: SparkSession, path: str, pattern: str = "*.tab") -> DataFrame:
+    """The lines of the same files with a NULL ``line_no``, for what needs no numbers."""
+    files = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).text(path)
+    return files.select(F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("long").alias("line_no"), F.col("value").alias("line"))
+
+
 def read_feed_files(spark: SparkSession, path: str, pattern: str = "*.tab") -> DataFrame:
     """Lines of every file matching ``pattern`` under ``path`` (recursively), numbered from 1.
 

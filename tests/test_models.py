@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 import os
@@ -152,3 +153,12 @@ def test_model_comparison_quality(spark, small_dir):
     rows = models.conflict_model_comparison(spark, small_dir).collect()
     assert {r["model"] for r in rows} == {"linear_svm", "random_forest", "feed_forward_network", "one_vs_rest_logistic"}
     assert all(r["auc_roc"] >= 0.9 and 0.0 <= r["accuracy"] <= 1.0 for r in rows)
+
+
+def test_spells_run_from_conflict_to_conflict(spark):
+    # monthly rows made up for the test: conflicts in months 1, 3 and 15 of pair A-B, one of C-D at the very end
+    month = lambda i: dt.date(2000 + (i - 1) // 12, (i - 1) % 12 + 1, 1)
+    rows = [("A", "B", month(1), 2, 1), ("A", "B", month(2), 5, 0), ("A", "B", month(3), 1, 1), ("A", "B", month(15), 4, 1), ("A", "B", month(16), 9, 0), ("C", "D", month(20), 1, 1)]
+    monthly = spark.createDataFrame(rows, "source string, target string, month date, n bigint, c int")
+    got = {r["since"]: (r["months"], r["observed"], round(math.expm1(r["activity"]))) for r in models.conflict_spells(monthly, F.lit(month(20))).collect()}
+    assert got == {month(1): (2.0, True, 2), month(3): (12.0, True, 8), month(15): (5.0, False, 4)}
