@@ -103,29 +103,39 @@ def edit_resistance(docs: DataFrame, gram: int = GRAM, window: int = WINDOW, per
 
     Each document is compared with its edited text and with the document that
     follows it by doc_id (the last is followed by the first).  Null texts count
-    as empty.  Documents with one doc_id are taken in order of their text.
+    as empty.  Documents with one doc_id, or without, are taken in order of their text.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None  # the last document, until the one after it is read
+        held = first = None  # the last document, until the one after it is read; and the first
+
+        def compared(text: str, marks: np.ndarray) -> tuple:
+            before, old, old_marks = held
+            changed = edited(old, text)
+            new = winnow(changed, gram, window)[0]
+            sha = hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest()
+            return before, len(old), sha, _digest(old_marks), _digest(new), likeness(old_marks, new), likeness(old_marks, marks)
+
+        def table(rows: list[tuple]) -> pd.DataFrame:
+            out = pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
+            return out.astype({"doc_id": "Int64"})
+
         for batch in batches:
             rows = []
             for doc_id, text, ahead in zip(batch["doc_id"], batch["text"], batch["ahead"]):
                 text = text or ""
                 marks = winnow(text, gram, window)[0]
                 if held is not None:
-                    before, old, old_marks = held
-                    changed = edited(old, text)
-                    new = winnow(changed, gram, window)[0]
-                    sha = hashlib.sha256(changed.encode("utf-8", "surrogatepass")).hexdigest()
-                    rows.append((before, len(old), sha, _digest(old_marks), _digest(new), likeness(old_marks, new), likeness(old_marks, marks)))
+                    rows.append(compared(text, marks))
                 held = None if ahead else (doc_id, text, marks)
+                first = first or held
                 if ahead:
                     break
-            out = pd.DataFrame(rows, columns=["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
-            yield out.astype({"doc_id": "Int64"})
+            yield table(rows)
             if held is None:
                 return
+        if held is not None:  # a table without any doc_id is one range that nothing follows
+            yield table([compared(*first[1:])])
 
     dealt, _ = ordered_ranges(docs.select("doc_id", "text"), per_range)
     schema = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
