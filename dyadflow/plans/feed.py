@@ -176,8 +176,6 @@ def preaggregate_files(
     Existing outputs are an error unless ``mode`` says otherwise.
     """
     from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-
     from dyadflow.sources.feed_files import read_feed_files, read_unnumbered_feed
 
     classified = feed.classify_lines(read_unnumbered_feed(spark, input_path, pattern))
@@ -203,8 +201,6 @@ def preaggregate_files(
 
 def read_lookup_files(spark: SparkSession, path: str) -> DataFrame:
     """A lookup file as numbered lines (``line_no``, ``line``)."""
-    from pyspark.sql import functions as F
-
     from dyadflow.sources.feed_files import split_file_lines
 
     whole = spark.read.option("wholetext", True).text(path).select(F.lit(path).alias("file_name"), "value")
