@@ -130,10 +130,16 @@ class CountsStore:
         return files.join(newest, ["delivery", "attempt"], "left_semi")
 
     def apply(self, lines: DataFrame, delivery: str, count_fn) -> None:
-        """Count the not-yet-applied files of ``lines`` with ``count_fn`` and add them."""
+        """Count the not-yet-applied files of ``lines`` with ``count_fn`` and add them.
+
+        Applying a delivery again replaces it, so ``lines`` must hold all of its earlier files.
+        """
         applied = self._applied()
         fresh = lines
         if applied is not None:
+            earlier = applied.where(F.col("delivery") == delivery).select("file_name")
+            if not earlier.join(lines.select("file_name").distinct(), "file_name", "left_anti").isEmpty():
+                raise ValueError(f"delivery {delivery} was applied with files that are missing now; give new files a delivery of their own")
             done = applied.where(F.col("delivery") != delivery).select("file_name").distinct()
             fresh = lines.join(done, "file_name", "left_anti")
         # names ascend with time; the letter keeps them text when read back

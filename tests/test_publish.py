@@ -74,6 +74,10 @@ def test_counts_store_rerun_changes_nothing(spark, small_dir):
     store.apply(lines, "a", count)
     store.apply(lines, "b", count)
     assert rows_of_spark(store.table()) == once
+    # a delivery that comes again without its files would take their counts away
+    with pytest.raises(ValueError, match="missing now"):
+        store.apply(lines.where("file_name > 'feed/2000'"), "a", count)
+    assert rows_of_spark(store.table()) == once
 
 
 def test_preaggregate_from_files_equals_table(spark, small_dir):
