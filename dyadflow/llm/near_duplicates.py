@@ -3,19 +3,19 @@
 Two documents link when their sets of n-grams have a Jaccard similarity of at
 least a threshold; groups are what links connect.  The join is exact:
 
-1. All n-grams are ordered from rare to common.  Linked sets share one of the
-   few rarest that each has, so sets are paired by these, each with the smallest
-   of them only.
+1. Sets of a size band are cut into more parts, by n-gram, than two linked sets can
+   differ in n-grams.  Linked sets thus have a part in common, and sets are paired
+   by whole parts, each with the smallest set only that has the part.
 2. Pairs are checked: the bits in which two hashed bitmaps differ bound the
    overlap from above, and sorted arrays are intersected where it may suffice.
-3. If such a check leaves a cluster of paired sets in several groups, tiles of its
-   sets, by size band, are compared bitmap by bitmap across the groups, and what
-   may link is checked as before.
+3. Where sets with a common part are still in several groups, tiles of these sets
+   are compared bitmap by bitmap across the groups, and what may link is checked
+   as before.
 """
 
 from __future__ import annotations
 
-import zlib
+import math
 from collections.abc import Iterator
 from functools import cache
 from itertools import pairwise
@@ -30,14 +30,12 @@ from dyadflow.llm.components import connected_components
 from dyadflow.session import ensure_checkpoint_dir
 from dyadflow.sources.tables import read_table
 
-#: N-grams that a worker counts, or pairs sets by, at a time; one bin holds about as many.
+#: Parts that a worker pairs sets by at a time; one bin holds about as many.
 _BATCH = 1_000_000
-#: N-grams are counted in so many cells; the counts only order them, so shared cells lose no link.
-_CELLS = 1 << 24
-#: Parts of the cells that are summed in one task each.
-_CELL_PARTS = 32
 #: Sets on each side of a tile.
 _TILE = 1000
+#: Bytes of bitmaps that are compared in one task.
+_TILE_BYTES = 1 << 25
 
 
 def shingles(text: str | None, n: int) -> np.ndarray:
@@ -66,18 +64,44 @@ def bands(percent: int, longest: int) -> np.ndarray:
     return np.array(firsts)
 
 
-def _cell(values: np.ndarray) -> np.ndarray:
-    return (values % np.uint64(_CELLS)).astype(np.int64)
+@cache
+def _parts(percent: int, largest: int) -> int:
+    """Parts for sets of up to ``largest`` n-grams: more than two linked ones can differ in, and spares for empty parts."""
+    least = 2 * largest * (100 - percent) // (100 + percent) + 1
+    return least + math.ceil(2 * least * math.exp(-largest / least)) if least > 1 else 1
+
 
+def common_parts(values: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of a sorted set's parts; any set that links with it has one of them too.
 
-def rarest(values: np.ndarray, commonness: np.ndarray, percent: int) -> np.ndarray:
-    """The rarest values of a sorted set, as many as any set that links with it must share one of.
+    A set is cut once with those of its own size band and once with those of the
+    next.  Two sets that differ in d n-grams agree on all but d parts, but these
+    may be empty.  A set with too few filled parts is therefore cut anew, in another
+    way, until it has more of them than it can differ in; of two linked sets, the
+    first to get there shares a filled part with the other.
 
-    ``commonness`` has a figure for each cell.  A linked set has at least
-    ``percent`` / 100 of the values, so it can lack all but one of those returned.
+    Below a similarity of two thirds, sets can differ in too many n-grams for this.
+    Keys are then the lowest n-grams, one more than a linked set can lack.
     """
-    order = np.argsort(commonness[_cell(values)], kind="stable")
-    return values[order[: len(values) - -(-len(values) * percent // 100) + 1]]
+    size = len(values)
+    if 3 * percent < 200:
+        return values[: size - -(-size * percent // 100) + 1]
+    edges = bands(percent, 1 << (4 * size).bit_length())
+    own = int(np.searchsorted(edges, size, side="right")) - 1
+    out = []
+    for band in (own, own + 1):
+        largest = int(edges[band + 1]) - 1
+        parts = _parts(percent, largest)
+        differ = (size + min(largest, size * 100 // percent)) * (100 - percent) // (100 + percent)
+        cut, filled = 0, 0
+        while filled <= differ:
+            spots = values if not cut else np.sort(mix64(values + np.uint64(cut)))
+            part = (spots >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
+            firsts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+            sums = np.add.reduceat(mix64(spots + np.uint64(1)), firsts)
+            out.append(mix64(sums + mix64(part[firsts] + np.uint64((band << 40) + (cut << 32) + 1))))
+            filled, cut = len(firsts), cut + 1
+    return np.concatenate(out)
 
 
 def bitmap(values: np.ndarray, words: int) -> np.ndarray:
@@ -123,17 +147,9 @@ def _stars(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _describe(docs: DataFrame, n: int) -> DataFrame:
-    """Each document's set by name, size and bitmap; and, with a ``part``, counts of n-grams in a part of the cells."""
+    """Each document's set by name, size and bitmap."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, waiting, size = np.zeros(_CELLS, np.uint8), [], 0
-
-        def add() -> None:
-            # up to 255 of a task's texts count
-            cells, found = np.unique(np.concatenate(waiting), return_counts=True)
-            counts[cells] = np.minimum(255, counts[cells] + found)
-            waiting.clear()
-
         for batch in batches:
             sizes, nodes, bits = [], [], []
             for text in batch["text"]:
@@ -142,48 +158,16 @@ def _describe(docs: DataFrame, n: int) -> DataFrame:
                 sizes.append(len(values))
                 nodes.append(set_id(values) if some else None)
                 bits.append(bitmap(values, int(bitmap_words(len(values)))).tobytes() if some else None)
-                if some:
-                    waiting.append(_cell(values))
-                    size += len(values)
-                if size >= _BATCH:
-                    add()
-                    size = 0
-            none = pd.array([None] * len(batch), "Int32")
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "node": pd.array(nodes, "Int64"), "bits": bits, "part": none})
-        if waiting:
-            add()
-        none = pd.array([None], "Int64")
-        for i, some in enumerate(np.split(counts, _CELL_PARTS)):
-            if some.any():
-                yield pd.DataFrame({"doc_id": none, "n_shingles": [0], "node": none, "bits": [zlib.compress(some.tobytes(), 1)], "part": [i]})
-
-    return docs.mapInPandas(describe, "doc_id bigint, n_shingles bigint, node bigint, bits binary, part int")
-
-
-def _commonness(counts: DataFrame) -> np.ndarray:
-    """A byte for each cell that grows with the logarithm of its count; ``counts`` has part and bits."""
-    width = _CELLS // _CELL_PARTS
-
-    def add(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(width, np.int64)
-        for batch in batches:
-            for packed in batch["bits"]:
-                total += np.frombuffer(zlib.decompress(packed), np.uint8)
-        level = np.minimum(255, np.round(8 * np.log2(total + 1))).astype(np.uint8)
-        yield pd.DataFrame({"part": [key[0]], "level": [level.tobytes()]})
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_shingles": sizes, "node": pd.array(nodes, "Int64"), "bits": bits})
 
-    out = np.zeros(_CELLS, np.uint8)
-    for part, level in counts.groupBy("part").applyInPandas(add, "part int, level binary").collect():
-        out[part * width : (part + 1) * width] = np.frombuffer(level, np.uint8)
-    return out
+    return docs.mapInPandas(describe, "doc_id bigint, n_shingles bigint, node bigint, bits binary")
 
 
-def _pairs(docs: DataFrame, n: int, percent: int, commonness: np.ndarray, bins: int) -> DataFrame:
-    """Pairs a, b of sets that share one of their rarest n-grams, each set with the smallest that has it."""
-    shared = docs.sparkSession.sparkContext.broadcast(commonness)
+def _pairs(docs: DataFrame, n: int, percent: int, bins: int) -> DataFrame:
+    """Pairs a, b of sets that have a part in common, each set with the smallest that has it."""
 
     def packed(keys: np.ndarray, nodes: np.ndarray) -> Iterator[pd.DataFrame]:
-        # a worker pairs what it has seen itself, so a common n-gram leaves it once
+        # a worker pairs what it has seen itself, so a common part leaves it once
         keys, nodes, a, b = _stars(keys, nodes)
         both = np.unique(np.stack((a, b), axis=1), axis=0)
         where = (keys >> np.uint64(32)) * np.uint64(bins) >> np.uint64(32)
@@ -201,7 +185,7 @@ def _pairs(docs: DataFrame, n: int, percent: int, commonness: np.ndarray, bins:
                 if not len(values) or (node := set_id(values)) in seen:
                     continue
                 seen.add(node)
-                keys.append(rarest(values, shared.value, percent))
+                keys.append(common_parts(values, percent))
                 nodes.append(np.full(len(keys[-1]), node, np.int64))
                 size += len(keys[-1])
                 if size >= _BATCH:
@@ -255,45 +239,48 @@ def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFram
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInPandas(check, "a bigint, b bigint")
 
 
-def _across(members: DataFrame, percent: int) -> DataFrame:
-    """Pairs within a cluster, of different groups, whose bitmaps allow a link."""
+def _across(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+    """Pairs with a common part, of different groups, whose bitmaps allow a link; ``members`` has node, root, size and bits."""
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for cluster, root, node, size, bits in zip(batch["cluster"], batch["root"], batch["node"], batch["size"], batch["bits"]):
-                edges = bands(percent, 1 << (2 * size).bit_length())
-                own = int(np.searchsorted(edges, size, side="right")) - 1
-                for band in (own, own + 1):
-                    # as wide as the smallest set of the band below has it
-                    words = int(bitmap_words(edges[max(0, band - 1)]))
-                    rows.append((cluster, band, band == own, root, node, size, folded(np.frombuffer(bits, np.uint64), words).tobytes()))
-            yield pd.DataFrame(rows, columns=["cluster", "band", "upper", "root", "node", "size", "bits"])
-
-    def compare(tile: pd.DataFrame) -> pd.DataFrame:
-        one, two = tile[tile["side"] == 0], tile[tile["side"] == 1]
-        a, b = [], []
-        bits = np.array([np.frombuffer(x, np.uint64) for x in two["bits"]]) if len(two) else np.zeros((0, 1), np.uint64)
-        size, root, node = two["size"].to_numpy(), two["root"].to_numpy(), two["node"].to_numpy()
-        for x in one.itertuples():
-            other = np.flatnonzero((root != x.root) & _may_link(np.abs(size - x.size), size, x.size, percent))
-            apart = np.bitwise_count(bits[other] ^ np.frombuffer(x.bits, np.uint64)).sum(axis=1, dtype=np.int64)
-            found = node[other[_may_link(apart, size[other], x.size, percent)]]
-            a += [x.node] * len(found)
-            b += found.tolist()
-        return pd.DataFrame({"a": np.minimum(a, b).astype(np.int64), "b": np.maximum(a, b).astype(np.int64)})
-
-    schema = "cluster bigint, band int, upper boolean, root bigint, node bigint, size bigint, bits binary"
-    rows = members.select("cluster", "root", "node", "size", "bits").mapInPandas(describe, schema).checkpoint()
-    counts = rows.groupBy("cluster", "band").agg(F.ceil(F.count(F.lit(1)) / _TILE).cast("int").alias("tiles"))
-    dealt = rows.join(counts, ["cluster", "band"]).withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("tiles") - 1)
-    # the larger set of a pair is of the band itself; its tile meets each tile of both bands
-    first = dealt.where("upper").select("*", F.lit(0).alias("side"), F.col("tile").alias("i"), F.explode(every).alias("j"))
-    second = dealt.select("*", F.lit(1).alias("side"), F.explode(every).alias("i"), F.col("tile").alias("j"))
-    tiles = ["cluster", "band", "i", "j"]
-    tasks = 4 * members.sparkSession.sparkContext.defaultParallelism  # tiles are small and take long
-    return first.unionByName(second).repartition(tasks, *tiles).groupBy(*tiles).applyInPandas(compare, "a bigint, b bigint").distinct()
+            keys = [common_parts(shingles(text, n), percent).view(np.int64) for text in batch["text"]]
+            lengths = [len(some) for some in keys]
+            if keys:
+                yield pd.DataFrame({"key": np.concatenate(keys), "node": np.repeat(batch["node"], lengths), "root": np.repeat(batch["root"], lengths)})
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for _, tile in rows.groupby(["key", "i", "j"], sort=False):
+            words = min(map(len, tile["bits"])) // 8
+            bits = np.array([folded(np.frombuffer(x, np.uint64), words) for x in tile["bits"]])
+            size, root, node, every = (tile[x].to_numpy() for x in ("size", "root", "node", "every"))
+            one = np.flatnonzero(every)
+            for x in np.flatnonzero(~every):
+                other = one[(root[one] != root[x]) & _may_link(np.abs(size[one] - size[x]), size[one], size[x], percent)]
+                apart = np.bitwise_count(bits[other] ^ bits[x]).sum(axis=1, dtype=np.int64)
+                found = node[other[_may_link(apart, size[other], size[x], percent)]]
+                a.append(np.minimum(found, node[x]))
+                b.append(np.maximum(found, node[x]))
+        return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
+
+    rows = texts.join(members.select("node", "root"), "node").mapInPandas(sign, "key bigint, node bigint, root bigint").checkpoint()
+    by_root = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("node")).alias("print"))
+    groups = by_root.groupBy("key").agg(
+        F.sum("sets").alias("sets"), F.max("sets").alias("most"), F.max_by("root", F.struct("sets", "root")).alias("main"), F.bit_xor("print").alias("print")
+    )
+    # two sets with a common part are a pair that has been checked; the same sets need one comparison only
+    open_ones = groups.where("sets > 2 and most < sets").groupBy("sets", "most", "print").agg(F.min(F.struct("key", "main")).alias("one"))
+    tiles = open_ones.select("one.*", F.ceil(F.col("sets") / _TILE).cast("int").alias("rows"), F.ceil((F.col("sets") - F.col("most")) / _TILE).cast("int").alias("columns"))
+    dealt = rows.join(tiles, "key").withColumn("spot", F.xxhash64("node"))
+    # of two sets from different groups, one at least is outside the largest group
+    first = dealt.select("*", F.lit(True).alias("every"), F.expr("int(pmod(spot, rows)) as i"), F.explode(F.expr("sequence(0, columns - 1)")).alias("j"))
+    second = dealt.where("root != main").select("*", F.lit(False).alias("every"), F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.expr("int(pmod(spot, columns)) as j"))
+    placed = first.unionByName(second).select("key", "i", "j", "every", "root", "node").join(members.select("node", "size", "bits"), "node").checkpoint()
+    bins = math.ceil((placed.agg(F.sum(F.length("bits") + 64)).first()[0] or 1) / _TILE_BYTES)
+    bins = max(bins, 4 * members.sparkSession.sparkContext.defaultParallelism)  # tiles are small and take long
+    binned = placed.withColumn("bin", F.pmod(F.xxhash64("key", "i", "j"), F.lit(bins)))
+    return spread(binned, "bin", bins).groupBy("bin").applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -308,11 +295,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     found = _describe(docs, shingle_words).checkpoint()
-    named = found.where("part is null").select("doc_id", "n_shingles", "node")
-    sets = found.where("part is null and node is not null").groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("bits").alias("bits"))
+    named = found.select("doc_id", "n_shingles", "node")
+    sets = found.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("bits").alias("bits"))
     total = named.agg(F.sum("n_shingles")).first()[0] or 0
-    bins = max(1, round(total * (100 - percent) / 100 / _BATCH))
-    pairs = _pairs(docs, shingle_words, percent, _commonness(found.where("part is not null").select("part", "bits")), bins).checkpoint()
+    bins = max(1, round(total * 4 * (100 - percent) / (100 + percent) / _BATCH))
+    pairs = _pairs(docs, shingle_words, percent, bins).checkpoint()
 
     # one text for each paired set
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -334,7 +321,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         clusters = connected_components(pairs).withColumnRenamed("root", "cluster")
         unsettled = open_ones.join(clusters.withColumnRenamed("node", "a"), "a").select("cluster").distinct()
         members = clusters.join(unsettled, "cluster").join(rooted, "node").join(sets, "node")
-        more = _links(_across(members, percent).checkpoint(), texts, shingle_words, percent).checkpoint()
+        more = _links(_across(members, texts, shingle_words, percent).checkpoint(), texts, shingle_words, percent).checkpoint()
         if not more.isEmpty():
             groups = connected_components(links.unionByName(more))
     placed = named.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).select("doc_id", "n_shingles", "root")

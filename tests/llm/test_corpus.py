@@ -93,20 +93,50 @@ def test_bitmap_difference_is_a_lower_bound():
         assert (near_duplicates.folded(wide, 2) == near_duplicates.bitmap(a, 2)).all()
 
 
-@pytest.mark.parametrize("percent", [50, 80, 90])
-def test_linked_sets_share_one_of_their_rarest_values(percent):
+@pytest.mark.parametrize("percent", [50, 67, 80, 90, 100])
+def test_linked_sets_have_a_part_in_common(percent):
     rng = np.random.default_rng(2)
-    commonness = rng.integers(0, 3, near_duplicates._CELLS).astype(np.uint8)
     found = 0
-    for _ in range(500):
-        both, one, two = (rng.integers(0, 1 << 62, int(rng.integers(low, high))) for low, high in ((1, 60), (0, 8), (0, 8)))
-        a, b = (np.unique(np.append(both, more).astype(np.uint64)) for more in (one, two))
+    for _ in range(3000):
+        both, one, two = (rng.integers(0, 1 << 64, int(rng.integers(low, high)), np.uint64) for low, high in ((1, 90), (0, 9), (0, 9)))
+        a, b = (np.unique(np.append(both, more)) for more in (one, two))
         if near_duplicates.linked(a, b, percent):
             found += 1
-            assert len(np.intersect1d(*(near_duplicates.rarest(x, commonness, percent) for x in (a, b))))
+            assert len(np.intersect1d(*(near_duplicates.common_parts(x, percent) for x in (a, b))))
     assert found
 
 
+def test_a_shared_passage_gives_few_parts_in_common():
+    rng = np.random.default_rng(3)
+    passage = rng.integers(0, 1 << 64, 60, np.uint64)
+    keys = [near_duplicates.common_parts(np.unique(np.append(passage, rng.integers(0, 1 << 64, 240, np.uint64))), 90) for _ in range(200)]
+    _, times = np.unique(np.concatenate(keys), return_counts=True)
+    assert times.max() <= 3
+
+
+def test_members_of_a_part_are_compared_across_groups(spark):
+    # made-up chains of texts: neighbours link, the ends do not, and all have most parts in common
+    rng = np.random.default_rng(4)
+    words = [f"w{i}" for i in range(4000)]
+    made = []
+    for _ in range(12):
+        text = list(rng.choice(words, 200))
+        for step in range(9):
+            made.append((len(made), " ".join(text)))
+            spot = 20 * step
+            text[spot : spot + 8] = rng.choice(words, 8)
+    sets = [near_duplicates.shingles(t, 3) for _, t in made]
+    group = list(range(len(made)))
+    for i in range(len(made)):
+        for j in range(i):
+            if near_duplicates.linked(sets[i], sets[j], 90) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = by_id(near_duplicates.near_duplicate_groups(spark.createDataFrame(made, "doc_id bigint, text string"), 3, 90))
+    assert [got[i]["component_id"] for i in range(len(made))] == group
+    assert len(set(group)) < len(made)
+
+
 @pytest.mark.parametrize("common", [1, 5000])
 def test_repeated_passages_equal_brute_force(docs, named, common, monkeypatch):
     monkeypatch.setattr(passages, "BLOCK_DOCS", 12)
