@@ -137,6 +137,9 @@ QUERIES = {
     "dyad_relation_turns": relations.dyad_relation_turns,
     "hostile_response_times": relations.hostile_response_times,
     "dyad_year_panel": relations.dyad_year_panel,
+    "conflict_surge_alerts": relations.conflict_surge_alerts,
+    "actor_id_backfill": linkage.actor_id_backfill,
+    "feed_events_load": feed.feed_events_load,
     "coder_review_sample": sampling.coder_review_sample,
     "report_range_answers": logs.report_range_answers,
     "report_range_actors": logs.report_range_actors,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dyadflow.operators import feed, lookups, report
+from dyadflow.operators import feed, feed_events, lookups, report
 from dyadflow.sources.tables import read_table
 
 REPORT_START = "1995-01"
@@ -55,6 +55,11 @@ def dyad_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.build_report(counts, load_lookup_tables(spark, base_dir), REPORT_START, REPORT_END).report
 
 
+def feed_events_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The feed as typed events with every field, one row per event id; unreadable lines are left out."""
+    return feed_events.last_delivered(feed_events.parse_events(read_table(spark, base_dir, "event_lines")))
+
+
 def dyad_report_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-range monthly rows that the flagship report rejects (unknown root)."""
     counts = feed_monthly_counts(spark, base_dir)

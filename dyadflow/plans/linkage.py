@@ -3,7 +3,7 @@ by distance, countries by name and population, and spellings to each other."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dyadflow.functions.columns import exact_mean
@@ -44,6 +44,29 @@ def actor_mismatch_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("mismatch_share", F.col("mismatches") / F.col("events"))
 
 
+def _plain_name(name: str) -> Column:
+    """A name in lower case with single spaces, none at its ends."""
+    return F.trim(F.regexp_replace(F.lower(name), r"[ \t\r\n]+", " "))
+
+
+def actor_id_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The actor behind each name that an event gives without an id, where the dictionary of that day has exactly one.
+
+    Each name carries the list of its actors and their periods, so an event joins
+    one row at most and its candidates are counted in place.
+    """
+    events = current(spark, base_dir, ["event_id", "event_date", "source_name", "source_actor_id", "target_name", "target_actor_id"])
+    roles = [F.struct(F.lit(r).alias("role"), F.col(f"{r}_actor_id").alias("known"), _plain_name(f"{r}_name").alias("name")) for r in ("source", "target")]
+    gaps = events.select("event_id", "event_date", F.inline(F.array(*roles))).where("known is null")
+    listed = read_table(spark, base_dir, "actors").groupBy(_plain_name("actor_name").alias("name")).agg(
+        F.collect_set(F.struct("actor_id", "valid_from", "valid_to")).alias("actors")
+    )
+    valid = F.filter("actors", lambda a: (a["valid_from"] <= F.col("event_date")) & (a["valid_to"].isNull() | (F.col("event_date") < a["valid_to"])))
+    ids = F.coalesce(F.array_distinct(F.transform(valid, lambda a: a["actor_id"])), F.array().cast("array<bigint>"))
+    found = gaps.join(broadcast_if_small(listed), "name", "left").select("event_id", "role", ids.alias("ids"))
+    return found.select("event_id", "role", F.when(F.size("ids") == 1, F.get("ids", F.lit(0))).alias("actor_id"), F.size("ids").cast("long").alias("candidates"))
+
+
 def events_near_capitals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current events within one degree (both axes) of a country's capital."""
     ev = current(spark, base_dir, ["event_id", "latitude", "longitude", "location_country"]).where(
@@ -123,6 +146,15 @@ SELECT actor_country, CAST(year(event_date) AS INT) AS year, count(*) AS events,
        count(*) FILTER (WHERE NOT agrees) AS mismatches, count(*) FILTER (WHERE NOT agrees) / count(*) AS mismatch_share
 FROM a WHERE agrees IS NOT NULL GROUP BY ALL"""
 
+ACTOR_ID_BACKFILL_SQL = f"""WITH {CURRENT_CTE},
+gaps AS (SELECT event_id, event_date, 'source' AS role, source_name AS name FROM cur WHERE source_actor_id IS NULL
+         UNION ALL SELECT event_id, event_date, 'target', target_name FROM cur WHERE target_actor_id IS NULL),
+plain AS (SELECT *, trim(regexp_replace(lower(actor_name), '[ \\t\\r\\n]+', ' ', 'g')) AS name FROM actors)
+SELECT event_id, role, CASE WHEN count(DISTINCT actor_id) = 1 THEN min(actor_id) END AS actor_id, count(DISTINCT actor_id) AS candidates
+FROM gaps g LEFT JOIN plain p ON p.name = trim(regexp_replace(lower(g.name), '[ \\t\\r\\n]+', ' ', 'g'))
+    AND p.valid_from <= g.event_date AND (p.valid_to IS NULL OR g.event_date < p.valid_to)
+GROUP BY event_id, role"""
+
 EVENTS_NEAR_CAPITALS_SQL = f"""WITH {CURRENT_CTE}
 SELECT e.event_id, c.country_id, coalesce(e.location_country = c.name, false) AS same_country
 FROM cur e JOIN countries c ON abs(e.latitude - c.capital_lat) <= 1.0 AND abs(e.longitude - c.capital_lon) <= 1.0

@@ -1,5 +1,5 @@
 """How relations between countries develop: past states of the archive, turning
-points, answers to hostility, and a yearly panel of all pairs."""
+points, answers to hostility, early warnings, and a yearly panel of all pairs."""
 
 from __future__ import annotations
 
@@ -18,6 +18,10 @@ PAIR = ["source", "target"]
 ERROR_TOLERANCE = 1e-6
 #: Hostility within so many days answers that of the other side.
 ANSWER_DAYS = 30
+#: Roots of events that count as conflict.
+CONFLICT_ROOTS = [str(root) for root in range(14, 21)]
+#: Conflict events that a surge has at least.
+SURGE_EVENTS = 3
 #: Last event root of each class, in order.
 CLASSES = {"verbal_cooperation": "05", "material_cooperation": "08", "verbal_conflict": "13", "material_conflict": "20"}
 
@@ -83,6 +87,31 @@ def hostile_response_times(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def conflict_surge_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which a pair's conflict events exceed their mean of the twelve months before by over three deviations.
+
+    Months without conflict add nothing to the two running sums that mean and
+    deviation come from, so only months with conflict have a row.  The comparison
+    is made on whole numbers: with c events now, and sum s and square sum q before,
+    (12c - s)^2 > 9 (12q - s^2).
+    """
+    events = current(spark, base_dir, ["event_id", "event_date", "source_country", "target_country", "cameo_code"])
+    number = lambda day: F.year(day) * 12 + F.month(day)
+    start = current(spark, base_dir, ["event_id", "event_date"]).agg(number(F.min("event_date"))).scalar()
+    monthly = events.where(event_root("cameo_code").isin(CONFLICT_ROOTS)).groupBy(
+        clean_country("source_country").alias("source"), clean_country("target_country").alias("target"), month_start("event_date").alias("month")
+    ).agg(F.count(F.lit(1)).alias("event_count"))
+    exact = F.col("event_count").cast("decimal(12,0)")
+    year_before = Window.partitionBy(*PAIR).orderBy(number("month")).rangeBetween(-12, -1)
+    none = F.lit(0).cast("decimal(12,0)")
+    sums = monthly.select("*", F.coalesce(F.sum(exact).over(year_before), none).cast("decimal(14,0)").alias("s"), F.coalesce(F.sum(exact * exact).over(year_before), none).cast("decimal(28,0)").alias("q"))
+    spread, above = 12 * F.col("q") - F.col("s") * F.col("s"), (12 * exact - F.col("s")).cast("decimal(16,0)")
+    surge = (F.col("event_count") >= SURGE_EVENTS) & (above > 0) & (above * above > 9 * spread)
+    return sums.where(surge & (number("month") >= start + 12)).select(
+        *PAIR, "month", "event_count", (F.col("s").cast("double") / 12).alias("baseline_mean"), (F.sqrt(spread.cast("double")) / 12).alias("baseline_deviation")
+    )
+
+
 def dyad_year_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Yearly event counts in four classes and the mean score, for every ordered pair of countries.
 
@@ -153,3 +182,18 @@ SELECT y.year, a.country_id AS source_id, b.country_id AS target_id, a.iso3 AS s
        avg(score) AS mean_score
 FROM y CROSS JOIN countries a CROSS JOIN countries b LEFT JOIN e ON e.year = y.year AND e.source_id = a.country_id AND e.target_id = b.country_id
 GROUP BY ALL"""
+
+CONFLICT_SURGE_ALERTS_SQL = f"""
+WITH {CURRENT_CTE}, c AS (
+    SELECT replace(CASE WHEN source_country IS NULL OR source_country = '' THEN 'Unknown' ELSE source_country END, ',', ' ') AS source,
+           replace(CASE WHEN target_country IS NULL OR target_country = '' THEN 'Unknown' ELSE target_country END, ',', ' ') AS target,
+           year(event_date) * 12 + month(event_date) AS m, substr(cameo_code, 1, 2) AS root
+    FROM cur),
+n AS (SELECT source, target, m, count(*) AS n FROM c WHERE root IN ('14', '15', '16', '17', '18', '19', '20') GROUP BY ALL),
+full_calendar AS (SELECT p.source, p.target, g.m, coalesce(n.n, 0) AS n
+    FROM (SELECT DISTINCT source, target FROM n) p CROSS JOIN (SELECT unnest(range(min(m), max(m) + 1)) AS m FROM c) g
+    LEFT JOIN n ON n.source = p.source AND n.target = p.target AND n.m = g.m),
+b AS (SELECT *, count(*) OVER w AS months, sum(n) OVER w AS s, sum(n * n) OVER w AS q FROM full_calendar
+    WINDOW w AS (PARTITION BY source, target ORDER BY m ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+SELECT source, target, make_date(CAST((m - 1) // 12 AS BIGINT), CAST((m - 1) % 12 + 1 AS BIGINT), 1) AS month, n AS event_count, s / 12 AS baseline_mean, sqrt(12 * q - s * s) / 12 AS baseline_deviation
+FROM b WHERE months = 12 AND n >= 3 AND 12 * n > s AND (12 * n - s) * (12 * n - s) > 9 * (12 * q - s * s)"""

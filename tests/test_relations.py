@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from dyadflow.plans import linkage
 from dyadflow.plans import relations as plans
 from tests.compare import assert_same, duck
 
@@ -12,6 +13,8 @@ CASES = [
     (plans.dyad_relation_turns, plans.DYAD_RELATION_TURNS_SQL),
     (plans.hostile_response_times, plans.HOSTILE_RESPONSE_TIMES_SQL),
     (plans.dyad_year_panel, plans.DYAD_YEAR_PANEL_SQL),
+    (plans.conflict_surge_alerts, plans.CONFLICT_SURGE_ALERTS_SQL),
+    (linkage.actor_id_backfill, linkage.ACTOR_ID_BACKFILL_SQL),
 ]
 
 
