@@ -140,6 +140,7 @@ QUERIES = {
     "conflict_surge_alerts": relations.conflict_surge_alerts,
     "actor_id_backfill": linkage.actor_id_backfill,
     "feed_events_load": feed.feed_events_load,
+    "publisher_intensity_effects": models.publisher_intensity_effects,
     "coder_review_sample": sampling.coder_review_sample,
     "report_range_answers": logs.report_range_answers,
     "report_range_actors": logs.report_range_actors,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dyadflow.functions.columns import KNOWN_ROOTS, clean_country, event_root, month_start
 from dyadflow.functions.text import terms
+from dyadflow.operators.effects import category_effects
 from dyadflow.operators.places import with_region
 from dyadflow.plans.archive import current
 from dyadflow.plans.quality import scored_intensity
@@ -124,6 +125,12 @@ def intensity_regression(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("event_id", "intensity", "prediction")
 
 
+def publisher_intensity_effects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much more hostile or friendly each publisher's events score than those of the largest one, root for root."""
+    events = current(spark, base_dir, ["event_id", "publisher", "cameo_code", "intensity"]).withColumn("root", event_root("cameo_code"))
+    return category_effects(events, "intensity ~ publisher + root")
+
+
 def intensity_isotonic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best non-decreasing fit of intensity as a function of the looked-up score."""
     pairs = scored_intensity(spark, base_dir).select("score", "intensity")
