@@ -141,6 +141,7 @@ QUERIES = {
     "actor_id_backfill": linkage.actor_id_backfill,
     "feed_events_load": feed.feed_events_load,
     "publisher_intensity_effects": models.publisher_intensity_effects,
+    "violence_incidents": linkage.violence_incidents,
     "coder_review_sample": sampling.coder_review_sample,
     "report_range_answers": logs.report_range_answers,
     "report_range_actors": logs.report_range_actors,

@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dyadflow.functions.columns import exact_mean
+from dyadflow.functions.columns import event_root, exact_mean
 from dyadflow.operators.dimensions import broadcast_if_small
+from dyadflow.operators.incidents import close_chains
 from dyadflow.operators.names import close_name_pairs
 from dyadflow.operators.temporal import asof_period_join, within_box_join
 from dyadflow.plans.archive import CURRENT_CTE, archive, current
@@ -15,6 +16,8 @@ from dyadflow.sources.tables import read_table
 
 CONFLICT_MEAN_BELOW = -3.0
 TOP_TARGETED = 10
+#: Roots of assault, fighting and mass violence.
+VIOLENT_ROOTS = ["18", "19", "20"]
 
 
 def actor_affiliation_asof(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,6 +82,16 @@ def events_near_capitals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def violence_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reports of violence within 50 km and 3 days of each other, chained into incidents."""
+    events = current(spark, base_dir, ["event_id", "event_date", "cameo_code", "latitude", "longitude", "publisher"])
+    events = events.where(event_root("cameo_code").isin(VIOLENT_ROOTS) & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180))
+    chains = close_chains(events.select(F.col("event_id").alias("id"), F.col("event_date").alias("day"), "latitude", "longitude"), km=50, days=3)
+    return events.join(chains, events["event_id"] == chains["id"]).groupBy(F.col("chain").alias("incident_id")).agg(
+        F.min("event_date").alias("first_day"), F.max("event_date").alias("last_day"), F.count(F.lit(1)).alias("events"), F.count_distinct("publisher").alias("publishers")
+    )
+
+
 def partner_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per target country: distinct more-populous sources acting on it and their mean population."""
     pairs = (
