@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from dyadflow.llm.common import lower_bytes, mix64, spread, word_hashes
 from dyadflow.llm.components import connected_components
-from dyadflow.session import ensure_checkpoint_dir
+from dyadflow.session import ensure_checkpoint_dir, short_lived_shuffles
 from dyadflow.sources.tables import read_table
 
 #: Parts that a worker pairs sets by at a time; one bin holds about as many.
@@ -264,36 +264,27 @@ def _across(members: DataFrame, texts: DataFrame, n: int, percent: int) -> DataF
                 b.append(np.maximum(found, node[x]))
         return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)}).drop_duplicates()
 
-    rows = texts.join(members.select("node", "root"), "node").mapInPandas(sign, "key bigint, node bigint, root bigint").checkpoint()
-    by_root = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("sets"), F.bit_xor(F.xxhash64("node")).alias("print"))
-    groups = by_root.groupBy("key").agg(
-        F.sum("sets").alias("sets"), F.max("sets").alias("most"), F.max_by("root", F.struct("sets", "root")).alias("main"), F.bit_xor("print").alias("print")
-    )
+    rows = texts.join(members.select("node", "root"), "node").mapInPandas(sign, "key bigint, node bigint, root bigint")
     # two sets with a common part are a pair that has been checked; the same sets need one comparison only
-    open_ones = groups.where("sets > 2 and most < sets").groupBy("sets", "most", "print").agg(F.min(F.struct("key", "main")).alias("one"))
-    tiles = open_ones.select("one.*", F.ceil(F.col("sets") / _TILE).cast("int").alias("rows"), F.ceil((F.col("sets") - F.col("most")) / _TILE).cast("int").alias("columns"))
+    held = rows.groupBy("key").agg(F.count(F.lit(1)).alias("sets"), F.min("root").alias("low"), F.max("root").alias("high"), F.bit_xor(F.xxhash64("node")).alias("print"))
+    open_ones = held.where("sets > 2 and low < high").groupBy("sets", "print").agg(F.min("key").alias("key")).select("key").checkpoint()
+    rows = rows.join(open_ones, "key", "left_semi").checkpoint()  # parts are made twice, as all of them would take much disk
+    by_root = rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("sets"))
+    groups = by_root.groupBy("key").agg(F.sum("sets").alias("sets"), F.max("sets").alias("most"), F.max_by("root", F.struct("sets", "root")).alias("main"))
+    tiles = groups.select("key", "main", F.ceil(F.col("sets") / _TILE).cast("int").alias("rows"), F.ceil((F.col("sets") - F.col("most")) / _TILE).cast("int").alias("columns"))
     dealt = rows.join(tiles, "key").withColumn("spot", F.xxhash64("node"))
     # of two sets from different groups, one at least is outside the largest group
     first = dealt.select("*", F.lit(True).alias("every"), F.expr("int(pmod(spot, rows)) as i"), F.explode(F.expr("sequence(0, columns - 1)")).alias("j"))
     second = dealt.where("root != main").select("*", F.lit(False).alias("every"), F.explode(F.expr("sequence(0, rows - 1)")).alias("i"), F.expr("int(pmod(spot, columns)) as j"))
-    placed = first.unionByName(second).select("key", "i", "j", "every", "root", "node").join(members.select("node", "size", "bits"), "node").checkpoint()
+    placed = first.unionByName(second).select("key", "i", "j", "every", "root", "node").join(members.select("node", "size", "bits"), "node")
     bins = math.ceil((placed.agg(F.sum(F.length("bits") + 64)).first()[0] or 1) / _TILE_BYTES)
     bins = max(bins, 4 * members.sparkSession.sparkContext.defaultParallelism)  # tiles are small and take long
     binned = placed.withColumn("bin", F.pmod(F.xxhash64("key", "i", "j"), F.lit(bins)))
     return spread(binned, "bin", bins).groupBy("bin").applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Each document's group: doc_id, n_shingles and component_id.
-
-    ``docs`` has doc_id and text.  Words are runs without ASCII white space, A-Z in
-    lower case.  Documents link where n-gram sets have a similarity of at least
-    ``percent`` / 100; component_id is the smallest doc_id of the group.  A null
-    or wordless text has no n-grams and is a group of its own; so is a document
-    without a doc_id if no other row has its n-grams.
-    """
-    ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
+def _grouped_sets(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Each document's set, and the group of each set that links with another."""
     found = _describe(docs, shingle_words).checkpoint()
     named = found.select("doc_id", "n_shingles", "node")
     sets = found.where("node is not null").groupBy("node").agg(F.min("n_shingles").alias("size"), F.min("bits").alias("bits"))
@@ -324,6 +315,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         more = _links(_across(members, texts, shingle_words, percent).checkpoint(), texts, shingle_words, percent).checkpoint()
         if not more.isEmpty():
             groups = connected_components(links.unionByName(more))
+    return named, groups
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """Each document's group: doc_id, n_shingles and component_id.
+
+    ``docs`` has doc_id and text.  Words are runs without ASCII white space, A-Z in
+    lower case.  Documents link where n-gram sets have a similarity of at least
+    ``percent`` / 100; component_id is the smallest doc_id of the group.  A null
+    or wordless text has no n-grams and is a group of its own; so is a document
+    without a doc_id if no other row has its n-grams.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    with short_lived_shuffles(docs.sparkSession):
+        named, groups = _grouped_sets(docs.select("doc_id", "text"), shingle_words, percent)
     placed = named.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")).select("doc_id", "n_shingles", "root")
     firsts = placed.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return placed.join(firsts, "root", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

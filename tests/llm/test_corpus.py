@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -83,6 +84,18 @@ def test_one_row_of_each_near_duplicate_group_stays(spark):
     assert {r["text"] for r in kept if r["doc_id"] in (3, 5)} == {c, d}
 
 
+def test_near_duplicates_leave_no_shuffle_files_of_finished_steps(spark, docs):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+    before = shuffled()
+    groups = near_duplicates.near_duplicate_groups(docs)
+    until = time.monotonic() + 20
+    while (left := shuffled() - before) and time.monotonic() < until:  # files go in the background
+        time.sleep(0.2)
+    assert not left
+    assert groups.count() == docs.count()
+
+
 def test_bitmap_difference_is_a_lower_bound():
     rng = np.random.default_rng(1)
     for _ in range(50):
