@@ -6,7 +6,9 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from dyadflow.plans import text
 from dyadflow.plans.text import sentence_features_export
 from dyadflow.sources.sparse_text import read_sparse_text, write_sparse_text
 from tests.compare import duck
@@ -23,6 +25,16 @@ def test_sentences_match_a_plain_count(spark, request, which):
     assert got == want
 
 
+def test_a_task_counts_a_set_number_of_sentences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "SENTENCES_PER_TASK", 50)
+    events = spark.range(3000).selectExpr("id as event_id", "'190' as cameo_code", "concat('made up sentence ', id % 7) as event_text", "timestamp'2020-01-01' as ingested_at")
+    events.write.parquet(str(tmp_path / "coded_events.parquet"))
+    # a task writes one file
+    lines = sentence_features_export(spark, str(tmp_path)).groupBy(F.input_file_name()).count().collect()
+    assert sum(r["count"] for r in lines) == 3000
+    assert max(r["count"] for r in lines) <= 100
+
+
 def test_other_tools_read_the_lines(spark, tmp_path):
     rows = [(3, [(1, 2), (7, 1)]), (5, []), (3, [(1, 2), (7, 1)])]
     path = str(tmp_path / "lines")
