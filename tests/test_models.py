@@ -36,6 +36,16 @@ def test_conflict_classifiers_auc(spark, small_dir):
     assert _auc(models.conflict_tree_model(spark, small_dir)) >= 0.9
 
 
+def test_training_partitions_hold_a_set_number_of_events(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_EVENTS_PER_TASK", 50)
+    events = spark.range(3000).selectExpr("id as event_id", "'190' as cameo_code", "-1D as intensity", "'A' as source_country", "array('x') as source_sectors", "array('y') as target_sectors", "timestamp'2020-01-01' as ingested_at")
+    events.write.parquet(str(tmp_path / "coded_events.parquet"))
+    spark.createDataFrame([("A", "North")], "name string, region string").write.parquet(str(tmp_path / "countries.parquet"))
+    held = models._conflict_features(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 3000
+    assert max(r["count"] for r in held) <= 100
+
+
 def test_intensity_regression_rmse(spark, small_dir):
     rows = models.intensity_regression(spark, small_dir).collect()
     rmse = math.sqrt(sum((r["intensity"] - r["prediction"]) ** 2 for r in rows) / len(rows))
