@@ -2,7 +2,8 @@
 
 Each partition keeps a bounded number of open sequences.  A piece goes where it
 leaves the least room; where it fits nowhere, the fullest sequence is closed and
-a new one opened.  What is open at the end of the partitions is packed together.
+a new one opened.  What is open at the end of the partitions is packed together;
+only the pieces' sizes are needed for this, so their ids stay where they are.
 """
 
 from __future__ import annotations
@@ -95,16 +96,18 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = LENGTH,
     def merge(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         merged = _Sequences((1 << 62) + (key[0] << 32), length, len(pieces) + 1)
         rows: list[tuple] = []
-        named = [*_COLUMNS, *["ids"] * with_ids]
-        for piece in pieces.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])[named].astype({"doc_id": "Int64"}).itertuples(index=False, name=None):
-            rows += merged.add(piece)
-        return _frame(rows + merged.rest(False), with_ids)
+        ordered = pieces.sort_values(["length", "doc_id", "start"], ascending=[False, True, True])
+        for old_id, old_offset, size in zip(*(ordered[c].tolist() for c in ("sequence_id", "offset", "length"))):
+            rows += merged.add((old_id, old_offset, size))
+        return pd.DataFrame(rows + merged.rest(False), columns=["old_id", "old_offset", "length", "sequence_id", "offset", "open"]).drop(columns=["length", "open"])
 
     # texts are encoded once: both the closed and the open sequences are read from here
     placed = docs.select("doc_id", "text").mapInPandas(place, schema).checkpoint()
     group = F.shiftright("sequence_id", 32) / MERGED_PARTITIONS
-    merged = placed.where("open").groupBy(F.floor(group).alias("group")).applyInPandas(merge, schema)
-    return placed.where("not open").unionByName(merged).drop("open")
+    sizes = placed.where("open").select("doc_id", "start", "length", "sequence_id", "offset")
+    moved = sizes.groupBy(F.floor(group).alias("group")).applyInPandas(merge, "old_id bigint, old_offset bigint, sequence_id bigint, offset bigint")
+    still_open = placed.where("open").withColumnsRenamed({"sequence_id": "old_id", "offset": "old_offset"})
+    return placed.where("not open").unionByName(still_open.join(moved, ["old_id", "old_offset"]).select(placed.columns)).drop("open")
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -359,6 +359,13 @@ def test_packing_places_each_id_once(docs, named):
         assert [o for o, _ in sorted(places)] == [0, *ends[:-1].tolist()] and ends[-1] <= 256
 
 
+@needs_tokenizers
+def test_open_sequences_are_merged_without_their_ids(docs):
+    packed = packing.pack(docs, tokens.tokenizer_file("word_bpe_49k.json"), with_ids=True)
+    merged = re.findall(r"merge\((.*?)\)", packed._jdf.queryExecution().analyzed().toString())
+    assert merged and not any("ids#" in columns for columns in merged)
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
