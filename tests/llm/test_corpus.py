@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dyadflow.llm import fingerprints, language, language_model, licenses, mixing, near_duplicates, packing, passages, quality, token_files, tokens
+from dyadflow.llm.common import run_hashes
 
 WORDS = ["river", "Stone", "cloud", "lamp", "über", "garden", "the", "of", "seven", "boat", "ñu", "wire"]
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, block int, score string, held_out boolean"
@@ -168,6 +169,24 @@ def test_repeated_passages_equal_brute_force(docs, named, common, monkeypatch):
         assert (r["n_bytes"], r["n_removed"], r["n_spans"], r["kept_sha256"]) == (len(data), int(gone.sum()), spans, hashlib.sha256(kept).hexdigest())
 
 
+def test_equal_runs_of_bytes_have_equal_hashes():
+    # longer than what is hashed at a time
+    data = np.random.default_rng(3).integers(0, 3, 150_000).astype(np.uint8)
+    hashes = run_hashes(data, 8)
+    runs = [data[k : k + 8].tobytes() for k in range(len(data) - 7)]
+    assert len(hashes) == len(runs)
+    assert len(set(zip(hashes.tolist(), runs))) == len(set(hashes.tolist())) == len(set(runs))
+    assert not len(run_hashes(data[:7], 8))
+
+
+def test_a_long_text_repeated_over_many_bins(spark, monkeypatch):
+    # many bins for one block of texts; the second text repeats the first
+    monkeypatch.setattr(passages, "BIN_BYTES", 2000)
+    text = "".join(map(chr, np.random.default_rng(4).integers(97, 123, 400_000)))
+    got = by_id(passages.find_repeats(spark.createDataFrame([(1, text), (2, text)], "doc_id bigint, text string")))
+    assert (got[1]["n_removed"], got[2]["n_removed"], got[2]["n_spans"]) == (0, len(text), 1)
+
+
 @pytest.mark.parametrize("letters", [1, 2, 40])
 def test_suffix_order(letters):
     rng = np.random.default_rng(letters)
