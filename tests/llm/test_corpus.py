@@ -385,6 +385,30 @@ def test_open_sequences_are_merged_without_their_ids(docs):
     assert merged and not any("ids#" in columns for columns in merged)
 
 
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_are_encoded_as_the_library_does(name):
+    from tokenizers import Tokenizer
+
+    rng = np.random.default_rng(5)
+    # made-up texts of parts that tokenizers cut, join or fold in their own ways
+    parts = [" ", " ", " ", "\n", "\t", "\r", "\x1f", "\xa0", "\u3000", *"abZéÀßµªº×ñ.,'!?;:19İ\u0301中", "'s", "<|endoftext|>", "Word", "der", "(end)"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 25))) for _ in range(3000)]
+    plain = Tokenizer.from_file(tokens.tokenizer_file(name))
+    got = tokens.Encoder(tokens.tokenizer_file(name)).encode([*texts, None], 1)
+    assert [x.tolist() for x in got] == [[*e.ids, 1] for e in plain.encode_batch(texts, add_special_tokens=False)] + [[1]]
+
+
+@needs_tokenizers
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_go_straight_to_the_merges(name, monkeypatch):
+    encoder, slow = tokens.Encoder(tokens.tokenizer_file(name)), []
+    whole = encoder._whole
+    monkeypatch.setattr(encoder, "_whole", lambda pieces: slow.extend(pieces) or whole(pieces))
+    encoder.encode(["Über allen Gipfeln\nist Ruh, isn't it? 1780."], 1)
+    assert sorted(slow) == sorted([" isn't", " 1780.", ",", "?", *["\n"] * ("\n" in slow)])
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
