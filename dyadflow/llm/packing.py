@@ -18,14 +18,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dyadflow.llm.common import return_memory
 from dyadflow.llm.tokens import encoder, text_runs, tokenizer_file
-from dyadflow.session import ensure_checkpoint_dir
+from dyadflow.session import ensure_checkpoint_dir, small_batches
 from dyadflow.sources.tables import read_table
 
 LENGTH = 2048
 OPEN_SEQUENCES = 256
 #: Partitions whose open sequences are packed together at the end.
 MERGED_PARTITIONS = 64
+#: Documents that a worker gets at a time.
+BATCH_DOCS = 200
 _SCHEMA = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint, open boolean"
 _COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
@@ -80,6 +83,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = LENGTH,
     schema = _SCHEMA.replace(" sequence_id", " ids array<bigint>, sequence_id") if with_ids else _SCHEMA
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return_memory()
         open_ones = _Sequences(TaskContext.get().partitionId() << 32, length, most_open)
         for batch in batches:
             doc_ids, texts = batch["doc_id"].astype("Int64").tolist(), batch["text"].tolist()
@@ -91,6 +95,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = LENGTH,
                         more = (piece.astype(np.int64),) if with_ids else ()
                         rows += open_ones.add((doc_id, start, len(piece), zlib.crc32(piece.astype("<u4").tobytes()), len(ids), *more))
                 yield _frame(rows, with_ids)
+        encoder(tokenizer).forget()  # workers that wait for their next task would all keep their pieces
+        return_memory()
         yield _frame(open_ones.rest(True), with_ids)
 
     def merge(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
@@ -102,7 +108,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 1, length: int = LENGTH,
         return pd.DataFrame(rows + merged.rest(False), columns=["old_id", "old_offset", "length", "sequence_id", "offset", "open"]).drop(columns=["length", "open"])
 
     # texts are encoded once: both the closed and the open sequences are read from here
-    placed = docs.select("doc_id", "text").mapInPandas(place, schema).checkpoint()
+    with small_batches(docs.sparkSession, BATCH_DOCS):
+        placed = docs.select("doc_id", "text").mapInPandas(place, schema).checkpoint()
     group = F.shiftright("sequence_id", 32) / MERGED_PARTITIONS
     sizes = placed.where("open").select("doc_id", "start", "length", "sequence_id", "offset")
     moved = sizes.groupBy(F.floor(group).alias("group")).applyInPandas(merge, "old_id bigint, old_offset bigint, sequence_id bigint, offset bigint")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from dyadflow.llm import fingerprints, language, language_model, licenses, mixing, near_duplicates, packing, passages, quality, token_files, tokens
 from dyadflow.llm.common import run_hashes
+from dyadflow.session import small_batches
 
 WORDS = ["river", "Stone", "cloud", "lamp", "über", "garden", "the", "of", "seven", "boat", "ñu", "wire"]
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, block int, score string, held_out boolean"
@@ -409,6 +410,17 @@ def test_plain_words_go_straight_to_the_merges(name, monkeypatch):
     assert sorted(slow) == sorted([" isn't", " 1780.", ",", "?", *["\n"] * ("\n" in slow)])
 
 
+@needs_tokenizers
+def test_packing_takes_few_documents_at_a_time(spark, docs, monkeypatch):
+    asked = []
+    monkeypatch.setattr(packing, "small_batches", lambda session, rows: asked.append(rows) or small_batches(session, rows))
+    packing.pack(docs, tokens.tokenizer_file("word_bpe_49k.json"))
+    assert asked == [packing.BATCH_DOCS]
+    with small_batches(spark, 30):
+        sizes = spark.range(0, 100, 1, 1).mapInPandas(lambda batches: (b.head(1).assign(id=len(b)) for b in batches), "id long").collect()
+    assert [r["id"] for r in sizes] == [30, 30, 30, 10]
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_duplicates.near_duplicate_groups(none).count() == 0
